@@ -46,3 +46,8 @@ def contains_any(c: Column, words: Iterable[str]) -> Column:
 def lit_array(words: Iterable[str]) -> Column:
     """A constant array<string> of ``words``."""
     return F.array(*[F.lit(w) for w in words])
+
+
+def safe_size(c: Column) -> Column:
+    """Number of elements, 0 for a null array (whatever ``spark.sql.legacy.sizeOfNull`` says)."""
+    return F.when(c.isNull(), F.lit(0)).otherwise(F.size(c))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from talentsieve.functions.dates import days_between, iso_date
 from talentsieve.functions.numeric import clamp, py_round
-from talentsieve.functions.text import contains_any, empty_if_null, lit_array, norm
+from talentsieve.functions.text import contains_any, empty_if_null, lit_array, norm, safe_size
 from talentsieve.operators.screening import (
     empty_strings,
     idle_days,
@@ -62,7 +62,7 @@ def honeypot_score(policy: Policy = DEFAULT_POLICY) -> Column:
     s = _when_add(s, earliest.isNotNull() & (yoe() > career_years), w[1])
     s = _when_add(
         s,
-        (F.size(skills) > F.lit(policy.honeypot_many_skills))
+        (safe_size(skills) > F.lit(policy.honeypot_many_skills))
         & (strong > F.lit(policy.honeypot_many_strong)),
         w[2],
     )
@@ -134,7 +134,7 @@ def engagement(policy: Policy = DEFAULT_POLICY) -> Column:
         ),
         lambda v: v.isNotNull(),
     )
-    n = F.coalesce(F.size(scores), F.lit(0))
+    n = safe_size(scores)
     mean = F.aggregate(scores, F.lit(0.0), lambda acc, v: acc + v) / n
     assessment_term = (
         F.when(n == 0, F.lit(0.0))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentsieve.functions.dates import days_between
-from talentsieve.functions.text import contains_any, empty_if_null, lit_array, norm
+from talentsieve.functions.text import contains_any, empty_if_null, lit_array, norm, safe_size
 from talentsieve.policy import DEFAULT_POLICY, REASONS, Policy
 
 def empty_strings():
@@ -41,7 +41,7 @@ def yoe() -> Column:
 
 
 def _career_size() -> Column:
-    return F.coalesce(F.size(F.col("career_history")), F.lit(0))
+    return safe_size(F.col("career_history"))
 
 
 def reject_experience_rule(policy: Policy = DEFAULT_POLICY) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from talentsieve.functions.text import contains_any, empty_if_null, lit_array, strip
+from talentsieve.functions.text import contains_any, empty_if_null, lit_array, safe_size, strip
 from talentsieve.operators.scoring import days_inactive
 from talentsieve.operators.screening import empty_strings
 from talentsieve.policy import DEFAULT_POLICY, Policy
@@ -27,6 +27,13 @@ def _strings(c: Column) -> Column:
     return F.coalesce(c, empty_strings())
 
 
+def _has_level(level: str):
+    def pred(s: Column) -> Column:
+        return s["proficiency"] == F.lit(level)
+
+    return pred
+
+
 def embed_text() -> Column:
     """One line for the encoder: headline | summary | three roles | ranked skills | two degrees.
 
@@ -36,9 +43,7 @@ def embed_text() -> Column:
         F.slice(F.col("career_history"), 1, 3),
         lambda r: F.concat(_s(r["title"]), F.lit(" at "), _s(r["company"]), F.lit(": "), _s(r["description"])),
     )
-    ranked = F.concat(
-        *[F.filter(F.col("skills"), lambda s, lvl=lvl: s["proficiency"] == F.lit(lvl)) for lvl in SKILL_LEVELS]
-    )
+    ranked = F.concat(*[F.filter(F.col("skills"), _has_level(lvl)) for lvl in SKILL_LEVELS])
     skills_text = F.concat(
         F.lit("Skills: "),
         F.coalesce(
@@ -137,7 +142,7 @@ def reasoning_lead(policy: Policy = DEFAULT_POLICY) -> Column:
         F.col("skills.name"), lambda n: F.array_contains(relevant, F.lower(empty_if_null(n)))
     )
     skills = F.array_join(F.slice(_strings(names), 1, 3), ", ")
-    skills = F.when(F.coalesce(F.size(names), F.lit(0)) == 0, F.lit("applied ML")).otherwise(skills)
+    skills = F.when(safe_size(names) == 0, F.lit("applied ML")).otherwise(skills)
     return F.concat(years, F.lit("-yr "), title, F.lit(" "), company_part, F.lit("; skills: "), skills, F.lit("."))
 
 
@@ -260,7 +265,7 @@ def context_history(limit: int = 2, width: int = 100) -> Column:
             strip(cut(empty_if_null(r["description"]), width)),
         ),
     )
-    size = F.coalesce(F.size(F.col("career_history")), F.lit(0))
+    size = safe_size(F.col("career_history"))
     return F.when(size == 0, F.lit("No recent history.")).otherwise(F.array_join(lines, "\n"))
 
 

@@ -14,11 +14,13 @@ from talentsieve.sources.tables import read_table
 
 # Record fields that scoring and explanation read.
 RECORD_FIELDS = ["profile", "career_history", "skills", "signals"]
+# Record fields that the encoder text also reads.
+TEXT_FIELDS = RECORD_FIELDS + ["education"]
 
 
 def scored_survivors(current: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Survivors of screening with their gate flag, multipliers and record fields."""
-    kept = survivors(current, policy).select("candidate_id", *RECORD_FIELDS)
+    kept = survivors(current, policy).select("candidate_id", *TEXT_FIELDS)
     kept = kept.withColumn("honeypot_score", honeypot_score(policy))
     return with_rank_inputs(kept, F.col("honeypot_score"), policy)
 

@@ -231,4 +231,4 @@ def read_written_shortlists(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = scan_rows(csv_records(files))
     escaped = F.regexp_extract(F.col("path"), r"query_id=([^/]*)/", 1)
     job = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return rows.select(job.alias("query_id"), "candidate_id", "rank", "score", "reasoning")
+    return rows.select(job.alias("query_id"), "rank", "candidate_id", "score", "reasoning")
