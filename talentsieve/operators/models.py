@@ -2,9 +2,9 @@
 
 A caller supplies a model as a zero-argument *factory*; each Python worker
 calls it once and reuses the model for every Arrow batch it sees. Without a
-model, :func:`hashing_embed` encodes text by feature hashing entirely in
-Spark expressions (tokenise, bucket each token by the first 8 hex digits of
-its MD5, count, scale to unit length). Hashing measures word overlap, not
+model, :func:`hashing_embed` encodes text by feature hashing in Arrow
+batches (tokenise, bucket each token by the first 8 hex digits of its MD5,
+count, scale to unit length). Hashing measures word overlap, not
 meaning: it keeps the funnel runnable and testable where no weights exist.
 """
 
@@ -12,7 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import hashlib
+
 import numpy as np
+import regex
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +24,7 @@ from pyspark.sql import types as T
 from talentsieve.functions.text import empty_if_null
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
+TOKEN_RE = regex.compile(TOKEN_SPLIT)
 DEFAULT_DIM = 384
 
 Encoder = Callable[[list[str]], np.ndarray]
@@ -32,20 +36,35 @@ BLANK_OUTPUT = "Could not generate reasoning."
 FAILED_OUTPUT = "Error generating reasoning."
 
 
+def _hashing_udf(dim: int):
+    @F.pandas_udf(T.ArrayType(T.FloatType()))
+    def encode(texts: pd.Series) -> pd.Series:
+        buckets: dict[str, int] = {}
+        out = []
+        for text in texts:
+            tokens = [t for t in TOKEN_RE.split((text or "").lower()) if t]
+            idx = []
+            for t in tokens:
+                b = buckets.get(t)
+                if b is None:
+                    b = int(hashlib.md5(t.encode("utf-8")).hexdigest()[:8], 16) % dim
+                    buckets[t] = b
+                idx.append(b)
+            counts = np.bincount(np.asarray(idx, dtype=np.int64), minlength=dim).astype(np.float64)
+            norm = float(np.sqrt((counts * counts).sum()))
+            out.append((counts / norm if norm > 0 else counts).astype(np.float32))
+        return pd.Series(out)
+
+    return encode
+
+
 def hashing_embed(text: Column, dim: int = DEFAULT_DIM) -> Column:
-    """Unit-length ``array<float>`` of hashed token counts; empty text gives a zero vector."""
-    tokens = F.filter(F.split(F.lower(empty_if_null(text)), TOKEN_SPLIT), lambda t: t != F.lit(""))
-    buckets = F.transform(
-        tokens, lambda t: F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long"), F.lit(dim))
-    )
-    counts = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda d: F.size(F.filter(buckets, lambda b: b == d)).cast("double"),
-    )
-    norm = F.sqrt(F.aggregate(counts, F.lit(0.0), lambda acc, v: acc + v * v))
-    return F.transform(
-        counts, lambda v: F.when(norm > 0, v / norm).otherwise(F.lit(0.0)).cast("float")
-    )
+    """Unit-length ``array<float>`` of hashed token counts; empty text gives a zero vector.
+
+    Tokens are maximal runs of letters and digits of the lower-cased text. Runs
+    in Arrow batches; each batch hashes every distinct token once.
+    """
+    return _hashing_udf(dim)(text)
 
 
 def embed(df: DataFrame, text_col: str, out_col: str = "embedding", encoder_factory: Callable[[], Encoder] | None = None,
