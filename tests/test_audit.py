@@ -56,8 +56,8 @@ def test_planted_faults(spark):
     r[1] = (r[1][0], r[1][1], "0.9999", r[1][3])
     files["rises.csv"] = render(r)
     r = list(rows)
-    r[0] = ("CAND_0000002", "1", "0.5000", "x")
-    r[1] = ("CAND_0000001", "2", "0.5000", "y")
+    r[0] = ("CAND_0000002", "1", "0.9950", "x")
+    r[1] = ("CAND_0000001", "2", "0.9950", "y")
     files["tie.csv"] = render(r)
     r = list(rows)
     r.insert(50, ("", "", "", ""))
