@@ -14,7 +14,9 @@ from talentsieve.functions.dates import days_between, iso_date
 from talentsieve.functions.numeric import clamp, py_round
 from talentsieve.functions.text import contains_any, empty_if_null, lit_array, norm, safe_size
 from talentsieve.operators.screening import (
-    empty_strings,
+    F_ACTIVE_DAYS,
+    F_LOWER_NAMES,
+    with_features,
     idle_days,
     inactive_rule,
     not_true,
@@ -38,8 +40,7 @@ def days_inactive(policy: Policy = DEFAULT_POLICY) -> Column:
 
 def skill_names_lower() -> Column:
     """Distinct lower-cased (not stripped) skill names; null names count as ''."""
-    names = F.transform(F.col("skills.name"), lambda n: F.lower(empty_if_null(n)))
-    return F.coalesce(F.array_distinct(names), empty_strings())
+    return F.col(F_LOWER_NAMES)
 
 
 def honeypot_score(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -54,7 +55,7 @@ def honeypot_score(policy: Policy = DEFAULT_POLICY) -> Column:
     career_days = F.datediff(F.lit(policy.as_of), earliest)
     career_years = career_days / F.lit(365.25) + F.lit(policy.honeypot_career_slack_years)
     relevant = F.size(F.array_intersect(skill_names_norm(), lit_array(policy.relevant)))
-    idle0 = F.coalesce(days_between(F.col("signals.last_active_date"), policy.as_of), F.lit(0))
+    idle0 = F.coalesce(F.col(F_ACTIVE_DAYS), F.lit(0))
     completeness = F.coalesce(F.col("signals.profile_completeness_score"), F.lit(0.0))
 
     s = F.lit(0.0)
@@ -207,14 +208,15 @@ def lexical_score(policy: Policy = DEFAULT_POLICY) -> Column:
 RANK_INPUTS = ["gate", "availability", "engagement", "fit", "honeypot_penalty"]
 
 
-def with_rank_inputs(profiles: DataFrame, honeypot: Column | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def with_rank_inputs(profiles: DataFrame, honeypot: Column | None = None,
+                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add the gate flag and the four multipliers computed from each current profile.
 
     ``honeypot`` is the honeypot score column to penalise; by default it is
     computed from the profile.
     """
     hp = honeypot if honeypot is not None else honeypot_score(policy)
-    return profiles.withColumns(
+    return with_features(profiles, policy).withColumns(
         {
             "gate": disqualify_inactive(policy) | disqualify_location(policy),
             "availability": availability(policy),

@@ -19,10 +19,50 @@ def empty_strings():
     return F.array().cast("array<string>")
 
 
+# Per-profile features that several rules and scores read. ``with_features``
+# adds them in one projection; the rules refer to them by name, so each is
+# computed once per row and the rule expressions stay small for the optimizer.
+F_NAMES = "f_skill_names"
+F_LOWER_NAMES = "f_skill_names_lower"
+F_ACTIVE_DAYS = "f_active_days"
+F_COUNTRY = "f_country"
+F_YOE = "f_yoe"
+F_CAREER_N = "f_career_n"
+FEATURES = (F_NAMES, F_LOWER_NAMES, F_ACTIVE_DAYS, F_COUNTRY, F_YOE, F_CAREER_N)
+
+
+def feature_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
+    """The shared features of a profile record."""
+    return {
+        # distinct stripped, lower-cased skill names
+        F_NAMES: F.coalesce(F.array_distinct(F.transform(F.col("skills.name"), norm)), empty_strings()),
+        # distinct lower-cased skill names, not stripped
+        F_LOWER_NAMES: F.coalesce(
+            F.array_distinct(F.transform(F.col("skills.name"), lambda n: F.lower(empty_if_null(n)))),
+            empty_strings(),
+        ),
+        # days since last activity; null when the date is missing or not yyyy-MM-dd
+        F_ACTIVE_DAYS: days_between(F.col("signals.last_active_date"), policy.as_of),
+        F_COUNTRY: norm(F.col("profile.country")),
+        F_YOE: F.coalesce(F.col("profile.years_of_experience"), F.lit(0.0)),
+        F_CAREER_N: safe_size(F.col("career_history")),
+    }
+
+
+def with_features(df: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Add the shared features unless present. Every rule and score expression expects them."""
+    if F_NAMES in df.columns:
+        return df
+    return df.withColumns(feature_columns(policy))
+
+
+def drop_features(df: DataFrame) -> DataFrame:
+    return df.drop(*FEATURES)
+
+
 def idle_days(policy: Policy = DEFAULT_POLICY) -> Column:
     """Days since last activity; the unknown-idle default when the date is missing or invalid."""
-    days = days_between(F.col("signals.last_active_date"), policy.as_of)
-    return F.coalesce(days, F.lit(policy.unknown_idle_days))
+    return F.coalesce(F.col(F_ACTIVE_DAYS), F.lit(policy.unknown_idle_days))
 
 
 def not_true(c: Column) -> Column:
@@ -32,16 +72,16 @@ def not_true(c: Column) -> Column:
 
 def skill_names_norm() -> Column:
     """Distinct normalised skill names of a profile (never null)."""
-    names = F.transform(F.col("skills.name"), norm)
-    return F.coalesce(F.array_distinct(names), empty_strings())
+    return F.col(F_NAMES)
 
 
 def yoe() -> Column:
-    return F.coalesce(F.col("profile.years_of_experience"), F.lit(0.0))
+    """Years of experience, null as 0."""
+    return F.col(F_YOE)
 
 
 def _career_size() -> Column:
-    return safe_size(F.col("career_history"))
+    return F.col(F_CAREER_N)
 
 
 def reject_experience_rule(policy: Policy = DEFAULT_POLICY) -> Column:
@@ -62,7 +102,7 @@ def reject_inactive_rule(policy: Policy = DEFAULT_POLICY) -> Column:
 
 
 def reject_location_rule(policy: Policy = DEFAULT_POLICY) -> Column:
-    country = norm(F.col("profile.country"))
+    country = F.col(F_COUNTRY)
     return ~country.isin("", *policy.home) & not_true(F.col("signals.willing_to_relocate"))
 
 
@@ -120,9 +160,9 @@ def first_reason(policy: Policy = DEFAULT_POLICY) -> Column:
     return expr.otherwise(F.lit(""))
 
 
-def flag(profiles: DataFrame, rule: Column) -> DataFrame:
+def flag(profiles: DataFrame, rule: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``(candidate_id, rejected)`` for one rule."""
-    return profiles.select("candidate_id", F.coalesce(rule, F.lit(False)).alias("rejected"))
+    return with_features(profiles, policy).select("candidate_id", F.coalesce(rule, F.lit(False)).alias("rejected"))
 
 
 def screen(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -130,7 +170,7 @@ def screen(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     from talentsieve.operators.scoring import honeypot_score
     from talentsieve.operators.text import embed_text
 
-    labelled = profiles.select(
+    labelled = with_features(profiles, policy).select(
         "candidate_id",
         first_reason(policy).alias("filter_reason"),
         honeypot_score(policy).alias("honeypot_score"),
@@ -148,8 +188,8 @@ def screen(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 
 def survivors(profiles: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The full records of profiles that pass every rule."""
-    return profiles.where(first_reason(policy) == "")
+    """The full records of profiles that pass every rule, with their features."""
+    return with_features(profiles, policy).where(first_reason(policy) == "")
 
 
 def reject_reason_counts(screened: DataFrame) -> DataFrame:
@@ -173,16 +213,3 @@ def screen_summary(screened: DataFrame) -> DataFrame:
         "passed",
         (F.lit(100.0) * F.col("passed") / F.greatest(F.col("total"), F.lit(1))).alias("pass_pct"),
     )
-
-
-__all__ = [
-    "empty_if_null",
-    "first_reason",
-    "flag",
-    "idle_days",
-    "reject_reason_counts",
-    "rules",
-    "screen",
-    "screen_summary",
-    "survivors",
-]
