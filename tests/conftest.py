@@ -66,3 +66,10 @@ def records_frame(spark: SparkSession, records: list[dict]):
     """Parse records with the declared schema, as the JSON readers do."""
     lines = [json.dumps(r) for r in records]
     return spark.read.schema(CANDIDATE_DDL).json(spark.sparkContext.parallelize(lines, 1))
+
+
+def featured_frame(spark: SparkSession, records: list[dict]):
+    """Parsed records with the shared per-profile features that rule and score columns read."""
+    from talentsieve.operators.screening import with_features
+
+    return with_features(records_frame(spark, records))

@@ -5,7 +5,7 @@ import copy
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import base_record, records_frame
+from conftest import base_record, featured_frame, records_frame
 from talentsieve.operators import scoring, screening, text
 
 
@@ -113,7 +113,7 @@ def test_off_domain_and_irrelevant(spark):
     ],
 )
 def test_honeypot(spark, changes, expected):
-    df = records_frame(spark, [variant(**changes)])
+    df = featured_frame(spark, [variant(**changes)])
     got = df.select(scoring.honeypot_score().alias("h")).collect()[0]["h"]
     assert got == pytest.approx(expected)
 
@@ -179,14 +179,14 @@ def test_days_inactive_bounds(spark):
         variant(candidate_id="d", signals__last_active_date="2026-05-02"),
         variant(candidate_id="e", signals__last_active_date="2026-02-30"),
     ]
-    df = records_frame(spark, recs).select("candidate_id", scoring.days_inactive().alias("d"))
+    df = featured_frame(spark, recs).select("candidate_id", scoring.days_inactive().alias("d"))
     got = {r["candidate_id"]: r["d"] for r in df.collect()}
     assert got == {"a": 0, "b": 999, "c": 999, "d": 30, "e": 999}
 
 
 def test_engagement_assessment_keys(spark):
     rec = variant(signals__skill_assessment_scores={"NLP": 50, "nlp": 90, "Excel": 0})
-    df = records_frame(spark, [rec]).select(scoring.engagement().alias("e"))
+    df = featured_frame(spark, [rec]).select(scoring.engagement().alias("e"))
     # mean of the two relevant keys is 70: +0.05; github 75 +0.20, saves +0.08, interview +0.05
     assert df.collect()[0]["e"] == pytest.approx(1.30)
 
@@ -196,13 +196,13 @@ def test_lexical_score(spark):
         profile__years_of_experience=6.0,
         skills=[skill("Python"), skill("PYTHON"), skill(" FAISS "), skill("BERT")],
     )
-    df = records_frame(spark, [rec]).select(scoring.lexical_score().alias("s"))
+    df = featured_frame(spark, [rec]).select(scoring.lexical_score().alias("s"))
     # distinct relevant: python, bert -> 0.30 + 0.10 + 0.10
     assert df.collect()[0]["s"] == pytest.approx(0.5)
 
 
 def test_embed_text_matches_worked_example(spark):
-    df = records_frame(spark, [base_record()]).select(text.embed_text().alias("t"))
+    df = featured_frame(spark, [base_record()]).select(text.embed_text().alias("t"))
     assert df.collect()[0]["t"] == (
         "Search engineer | Builds ranking systems. | ML Engineer at Acme: Shipped vector search. | "
         "Skills: FAISS (30m), Python (72m) | B.Tech in CS from State University"
@@ -218,23 +218,23 @@ def test_embed_text_matches_worked_example(spark):
     ],
 )
 def test_template_reasoning(spark, rank, expected_tail):
-    df = records_frame(spark, [base_record()]).select(text.template_reasoning(F.lit(rank)).alias("r"))
+    df = featured_frame(spark, [base_record()]).select(text.template_reasoning(F.lit(rank)).alias("r"))
     assert df.collect()[0]["r"] == "6-yr ML Engineer at Acme; skills: Python, FAISS. " + expected_tail
 
 
 def test_template_reasoning_unclamped_case(spark):
-    df = records_frame(spark, [unclamped()]).select(text.reasoning_verdict(F.lit(1)).alias("r"))
+    df = featured_frame(spark, [unclamped()]).select(text.reasoning_verdict(F.lit(1)).alias("r"))
     assert df.collect()[0]["r"] == "Strong fit — GitHub 40/100; product co exp. Note: inactive 105d."
 
 
 def test_reasoning_lead_without_company(spark):
     rec = variant(profile__current_company="", profile__current_title=None, skills=[skill("Go")])
-    df = records_frame(spark, [rec]).select(text.reasoning_lead().alias("r"))
+    df = featured_frame(spark, [rec]).select(text.reasoning_lead().alias("r"))
     assert df.collect()[0]["r"] == "6-yr Engineer ; skills: applied ML."
 
 
 def test_retrieval_document(spark):
-    df = records_frame(spark, [base_record()]).select(text.retrieval_document().alias("d"))
+    df = featured_frame(spark, [base_record()]).select(text.retrieval_document().alias("d"))
     assert df.collect()[0]["d"] == (
         "Current Title:\nML Engineer\n\nYears of Experience:\n6.5\n\nHeadline:\nSearch engineer\n\n"
         "Professional Summary:\nBuilds ranking systems.\n\nSkills:\n- Python (Advanced)\n- FAISS (Expert)\n"
@@ -246,5 +246,5 @@ def test_retrieval_document(spark):
 def test_context_history_cut(spark):
     long = "x" * 99 + " " + "y" * 10
     rec = variant(career_history=[dict(base_record()["career_history"][0], description=long, title=None)])
-    df = records_frame(spark, [rec]).select(text.context_history().alias("h"))
+    df = featured_frame(spark, [rec]).select(text.context_history().alias("h"))
     assert df.collect()[0]["h"] == "- Unknown at Acme: " + "x" * 99 + " ..."
