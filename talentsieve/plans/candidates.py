@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentsieve.operators.scoring import honeypot_score, with_rank_inputs
-from talentsieve.operators.screening import survivors
+from talentsieve.operators.screening import FEATURES, survivors
 from talentsieve.operators.similarity import unique_valid_vectors, valid_queries
 from talentsieve.policy import DEFAULT_POLICY, Policy
 from talentsieve.sources.profiles import load_current_profiles
@@ -20,7 +20,7 @@ TEXT_FIELDS = RECORD_FIELDS + ["education"]
 
 def scored_survivors(current: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Survivors of screening with their gate flag, multipliers and record fields."""
-    kept = survivors(current, policy).select("candidate_id", *TEXT_FIELDS)
+    kept = survivors(current, policy).select("candidate_id", *TEXT_FIELDS, *FEATURES)
     kept = kept.withColumn("honeypot_score", honeypot_score(policy))
     return with_rank_inputs(kept, F.col("honeypot_score"), policy)
 

@@ -92,7 +92,7 @@ def screen_summary(spark: SparkSession, tables_dir: str, policy: Policy = DEFAUL
 
 
 def _per_candidate(spark: SparkSession, tables_dir: str, **cols) -> DataFrame:
-    current = load_current_profiles(spark, tables_dir)
+    current = screening.with_features(load_current_profiles(spark, tables_dir))
     return current.select("candidate_id", *[c.alias(name) for name, c in cols.items()])
 
 
