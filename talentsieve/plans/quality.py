@@ -40,3 +40,28 @@ def lookup_profiles_for(current: DataFrame, ids: DataFrame) -> DataFrame:
 def lookup_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records of every candidate id named in a submitted shortlist."""
     return lookup_profiles_for(load_current_profiles(spark, tables_dir), shortlist_scan(spark, tables_dir))
+
+
+def _vector_summary_sql(table: str, key: str, dim: int) -> str:
+    return f"""SELECT '{table}' AS "table", rows, null_vectors, wrong_dimension, with_nan, with_infinity, all_zero,
+       repeated_ids,
+       (null_vectors + wrong_dimension + with_nan + with_infinity + all_zero + repeated_ids) = 0 AS ok
+FROM (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE embedding IS NULL) AS null_vectors,
+         count(*) FILTER (WHERE embedding IS NOT NULL AND len(embedding) <> {dim}) AS wrong_dimension,
+         count(*) FILTER (WHERE list_bool_or(list_transform(embedding, lambda x: isnan(x)))) AS with_nan,
+         count(*) FILTER (WHERE list_bool_or(list_transform(embedding, lambda x: isinf(x)))) AS with_infinity,
+         count(*) FILTER (WHERE embedding IS NOT NULL
+                          AND coalesce(list_bool_and(list_transform(embedding, lambda x: x = 0)), true)) AS all_zero,
+         (SELECT count(*) FROM (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)) AS repeated_ids
+  FROM {table}
+)"""
+
+
+# The vector summary stated as plain SQL (DuckDB dialect), to test the job against.
+VECTOR_QUALITY_SQL = (
+    _vector_summary_sql("profile_vectors", "candidate_id", DEFAULT_POLICY.vector_dim)
+    + "\nUNION ALL\n"
+    + _vector_summary_sql("job_vectors", "query_id", DEFAULT_POLICY.vector_dim)
+)

@@ -3,19 +3,48 @@
 Exports repeat candidates: a later file can carry changed signals, a file can
 be loaded twice, and late rows can arrive in a later file with an older
 ``exported_at``. The current record of a candidate is its row with the greatest
-``exported_at``, then the greatest ``source_file``; rows equal in both are exact
-repeats.
+``exported_at``, then the greatest ``source_file``. Rows equal in both are
+normally exact repeats; when they differ, the row with more non-null record
+fields wins, then the greater content hash, so the choice never depends on
+the order in which tasks see the rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from talentsieve.schema import EXPORT_COLUMNS
+from talentsieve.schema import EXPORT_COLUMNS, RECORD_COLUMNS
 from talentsieve.sources.tables import read_table
 
 
+def completeness(columns: list[str] = RECORD_COLUMNS[1:]) -> Column:
+    """Number of non-null record fields of a row."""
+    total = F.lit(0)
+    for c in columns:
+        total = total + F.col(c).isNotNull().cast("int")
+    return total
+
+
+def _hashable(df: DataFrame, name: str) -> Column:
+    """A column with the same content as ``name`` that ``xxhash64`` accepts: maps become entry arrays."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, T.MapType):
+        return F.map_entries(F.col(name))
+    if isinstance(dtype, T.StructType) and any(isinstance(f.dataType, T.MapType) for f in dtype.fields):
+        return F.struct(*[
+            (F.map_entries(F.col(name)[f.name]) if isinstance(f.dataType, T.MapType) else F.col(name)[f.name]).alias(f.name)
+            for f in dtype.fields
+        ])
+    return F.col(name)
+
+
+def content_hash(df: DataFrame, columns: list[str] = RECORD_COLUMNS) -> Column:
+    """A 64-bit hash of a row's record fields, nested values included."""
+    return F.xxhash64(*[_hashable(df, c) for c in columns])
+
+
 def current_profiles(exports: DataFrame) -> DataFrame:
     """One row per exact ``candidate_id``: the latest export of that candidate.
 
@@ -26,7 +55,7 @@ def current_profiles(exports: DataFrame) -> DataFrame:
     defaulted. The result is idempotent and ignores rows older than the winner.
     """
     record = F.struct(*[F.col(c) for c in EXPORT_COLUMNS])
-    order = F.struct(F.col("exported_at"), F.col("source_file"))
+    order = F.struct(F.col("exported_at"), F.col("source_file"), completeness(), content_hash(exports))
     latest = exports.groupBy("candidate_id").agg(F.max_by(record, order).alias("r"))
     return latest.select(*[F.col(f"r.{c}").alias(c) for c in EXPORT_COLUMNS])
 
