@@ -1,7 +1,8 @@
 """Exact top-k search of query vectors against a candidate vector table.
 
 The search never materialises the query x candidate product as rows. Query
-vectors are broadcast in blocks of bounded size; each task scores its Arrow
+vectors are broadcast in blocks of bounded size (one block is searched at a
+time when there are several); each task scores its Arrow
 batch of candidates against the block with NumPy and keeps only its own top k
 per query (the map-side half of a top-k). A ``row_number`` window over those
 survivors then picks the global top k per query; Spark plans it as a
@@ -15,6 +16,7 @@ broken by candidate id ascending.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 
 from talentsieve.functions.numeric import py_round_np
 from talentsieve.functions.vectors import valid_vector
+from talentsieve.session import materialize, scratch_path
 
 # Largest number of query vectors broadcast to every task at once (64 wide:
 # 2,048 x 64 doubles is 1 MiB). Larger query sets are split into blocks.
@@ -96,13 +99,12 @@ def _final_scores(sem: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     return final
 
 
-def _block_topk(candidates: DataFrame, block_ids: list[str], block_vecs: np.ndarray, k: int, by_final: bool) -> DataFrame:
-    spark = candidates.sparkSession
-    shared = spark.sparkContext.broadcast((block_ids, block_vecs))
-    dim = block_vecs.shape[1]
-    cols = ["candidate_id", "embedding"] + (
-        ["gate", "availability", "engagement", "fit", "honeypot_penalty"] if by_final else []
-    )
+RANK_COLUMNS = ["gate", "availability", "engagement", "fit", "honeypot_penalty"]
+
+
+def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool) -> DataFrame:
+    """Per-task top k of every query in the broadcast block ``shared`` = (ids, matrix)."""
+    cols = ["candidate_id", "embedding"] + (RANK_COLUMNS if by_final else [])
     out_schema = "query_id string, candidate_id string, semantic_score double, _key double"
 
     def per_partition(batches):
@@ -144,6 +146,26 @@ def _block_topk(candidates: DataFrame, block_ids: list[str], block_vecs: np.ndar
     return candidates.select(*cols).mapInArrow(per_partition, out_schema)
 
 
+def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool) -> DataFrame:
+    """Top k per query for a query set larger than one block.
+
+    The candidates are checkpointed once, so the blocks rescan that table
+    rather than its upstream plan. Each block is then searched and written to
+    the shared folder before the next block is collected, and its broadcast is
+    released. The driver holds one block at a time, however many queries there
+    are.
+    """
+    spark = candidates.sparkSession
+    cols = ["candidate_id", "embedding"] + (RANK_COLUMNS if by_final else [])
+    stored = materialize(candidates.select(*cols))
+    out = scratch_path(spark, "topk-blocks")
+    for i, (ids, mat) in enumerate(blocks):
+        shared = spark.sparkContext.broadcast((ids, mat))
+        _block_topk(stored, shared, mat.shape[1], k, by_final).write.mode("overwrite").parquet(f"{out}/block={i}")
+        shared.destroy()
+    return spark.read.parquet(out).drop("block")
+
+
 def _query_blocks(queries: DataFrame, max_block: int, seed: int = 0):
     """Yield (ids, matrix) blocks of at most ``max_block`` queries, splitting by hash as needed."""
     n = queries.count()
@@ -177,17 +199,18 @@ def top_k_pairs(
     Returns ``query_id, hit_rank, candidate_id, semantic_score``.
     """
     spark = candidates.sparkSession
-    parts = [
-        _block_topk(candidates, ids, mat, k, by_final)
-        for ids, mat in _query_blocks(queries.select("query_id", "embedding"), max_block)
-    ]
-    if not parts:
+    blocks = _query_blocks(queries.select("query_id", "embedding"), max_block)
+    first = next(blocks, None)
+    if first is None:
         return spark.createDataFrame(
             [], "query_id string, hit_rank int, candidate_id string, semantic_score double"
         )
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
+    second = next(blocks, None)
+    if second is None:
+        ids, mat = first
+        local = _block_topk(candidates, spark.sparkContext.broadcast((ids, mat)), mat.shape[1], k, by_final)
+    else:
+        local = _blockwise_topk(candidates, itertools.chain([first, second], blocks), k, by_final)
     w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc("candidate_id"))
     ranked = local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k)
     return ranked.select("query_id", "hit_rank", "candidate_id", "semantic_score")
