@@ -15,26 +15,26 @@ from talentsieve.policy import DEFAULT_POLICY as P
 _WS = r"[\x{09}-\x{0d}\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 
-def _norm(expr: str) -> str:
+def norm_sql(expr: str) -> str:
     return f"lower(regexp_replace(coalesce({expr}, ''), '^{_WS}+|{_WS}+$', '', 'g'))"
 
 
-def _list(words) -> str:
+def list_sql(words) -> str:
     return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
 
 
-def _contains_any(expr: str, words) -> str:
-    return f"list_bool_or(list_transform({_list(words)}, lambda w: contains({expr}, w)))"
+def contains_any_sql(expr: str, words) -> str:
+    return f"list_bool_or(list_transform({list_sql(words)}, lambda w: contains({expr}, w)))"
 
 
-def _iso_date(expr: str) -> str:
+def iso_date_sql(expr: str) -> str:
     return (
         f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"THEN CAST(try_strptime({expr}, '%Y-%m-%d') AS DATE) END"
     )
 
 
-_AS_OF = f"DATE '{P.as_of.isoformat()}'"
+AS_OF_SQL = f"DATE '{P.as_of.isoformat()}'"
 
 _FIELDS_PRESENT = " + ".join(
     f"CAST({c} IS NOT NULL AS INTEGER)"
@@ -55,14 +55,14 @@ features AS (
   SELECT
     candidate_id,
     coalesce(profile.years_of_experience, 0.0) AS yoe,
-    coalesce(date_diff('day', {_iso_date('signals.last_active_date')}, {_AS_OF}), {P.unknown_idle_days}) AS idle,
+    coalesce(date_diff('day', {iso_date_sql('signals.last_active_date')}, {AS_OF_SQL}), {P.unknown_idle_days}) AS idle,
     coalesce(signals.open_to_work_flag, false) AS open_to_work,
     coalesce(signals.recruiter_response_rate, 0.0) AS response_rate,
-    {_norm('profile.country')} AS country,
+    {norm_sql('profile.country')} AS country,
     coalesce(signals.willing_to_relocate, false) AS relocates,
     coalesce(len(career_history), 0) AS roles,
     career_history,
-    coalesce(list_distinct(list_transform(skills, lambda s: {_norm('s.name')})), []) AS names
+    coalesce(list_distinct(list_transform(skills, lambda s: {norm_sql('s.name')})), []) AS names
   FROM current
 )"""
 
@@ -76,21 +76,21 @@ RULES = {
     "location_mismatch": f"country NOT IN ({_HOME}) AND NOT relocates",
     "consulting_only": (
         "roles > 0 AND coalesce(list_bool_and(list_transform(career_history, lambda r: "
-        f"coalesce({_contains_any(_norm('r.company'), P.services)}, false))), false)"
+        f"coalesce({contains_any_sql(norm_sql('r.company'), P.services)}, false))), false)"
     ),
     "research_only": (
         "roles > 0 AND coalesce(list_bool_and(list_transform(career_history, lambda r: "
-        f"{_norm('r.industry')} IN ({', '.join(repr(a) for a in P.academic)}) "
-        f"OR coalesce({_contains_any(_norm('r.title'), P.research_titles)}, false))), false)"
+        f"{norm_sql('r.industry')} IN ({', '.join(repr(a) for a in P.academic)}) "
+        f"OR coalesce({contains_any_sql(norm_sql('r.title'), P.research_titles)}, false))), false)"
     ),
     "wrong_domain_cv_speech_robotics": (
-        f"len(list_intersect(names, {_list(P.off_domain)})) >= {P.min_off_domain_skills} "
-        f"AND NOT list_has_any(names, {_list(P.nlp_ir)})"
+        f"len(list_intersect(names, {list_sql(P.off_domain)})) >= {P.min_off_domain_skills} "
+        f"AND NOT list_has_any(names, {list_sql(P.nlp_ir)})"
     ),
     "no_relevant_ai_ml_skills": (
-        f"NOT list_has_any(names, {_list(P.relevant)}) "
+        f"NOT list_has_any(names, {list_sql(P.relevant)}) "
         "AND NOT coalesce(list_bool_or(list_transform(career_history, lambda r: "
-        f"coalesce({_contains_any(_norm('r.title'), P.ai_titles)}, false))), false)"
+        f"coalesce({contains_any_sql(norm_sql('r.title'), P.ai_titles)}, false))), false)"
     ),
 }
 

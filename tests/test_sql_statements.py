@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from talentsieve.plans import profiles, quality, screening_sql
+from talentsieve.plans import profiles, quality, scoring_sql, screening_sql
 
 TABLES = ["profiles", "profile_vectors", "job_vectors"]
 
@@ -24,6 +24,12 @@ CASES = [
     (profiles.reject_reason_counts, screening_sql.REJECT_REASON_COUNTS_SQL),
     (profiles.screen_summary, screening_sql.SCREEN_SUMMARY_SQL),
     (quality.vector_quality_report, quality.VECTOR_QUALITY_SQL),
+    (profiles.honeypot_score, scoring_sql.HONEYPOT_SCORE_SQL),
+    (profiles.honeypot_penalty, scoring_sql.HONEYPOT_PENALTY_SQL),
+    (profiles.availability_multiplier, scoring_sql.AVAILABILITY_SQL),
+    (profiles.engagement_multiplier, scoring_sql.ENGAGEMENT_SQL),
+    (profiles.fit_multiplier, scoring_sql.FIT_SQL),
+    (profiles.lexical_score, scoring_sql.LEXICAL_SCORE_SQL),
 ]
 
 
