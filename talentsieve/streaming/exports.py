@@ -22,17 +22,34 @@ from pyspark.sql.streaming import StreamingQuery
 from talentsieve.operators.screening import screen
 from talentsieve.policy import DEFAULT_POLICY, Policy
 from talentsieve.schema import CANDIDATE_DDL
+from talentsieve.session import scratch_path
 from talentsieve.sources.profiles import current_profiles
 
 EXPORT_DDL = f"{CANDIDATE_DDL}, source_file STRING, exported_at TIMESTAMP"
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a folder, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def export_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of export rows from the Parquet files arriving in ``folder``."""
+    """A stream of export rows from the Parquet files arriving in ``folder``.
+
+    ``folder`` may also name one Parquet file; the stream then watches the
+    file's folder for that name only.
+    """
     reader = spark.readStream.schema(EXPORT_DDL)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = folder.rstrip("/")
+    if "*" not in path and not _is_directory(spark, path):
+        parent, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent or ".")
+    return reader.parquet(path)
 
 
 def current_profile_updates(exports: DataFrame) -> DataFrame:
@@ -77,3 +94,21 @@ def latest_screening(spark: SparkSession, out_dir: str) -> DataFrame:
                  F.col("batch")).alias("r")
     )
     return latest.select("candidate_id", "r.*")
+
+
+def screen_exports_incrementally(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Run the incremental screening once over the ``profiles`` exports present, then read the result.
+
+    Output and checkpoint go to a fresh folder under the session's shared
+    checkpoint folder. The answer equals batch screening of the merged
+    current profiles.
+    """
+    base = scratch_path(spark, "stream-screening")
+    query = start_screening(
+        spark, f"{tables_dir.rstrip('/')}/profiles.parquet", f"{base}/out", f"{base}/checkpoint",
+        policy, available_now=True,
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(f"incremental screening failed: {query.exception()}")
+    return latest_screening(spark, f"{base}/out")

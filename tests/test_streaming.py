@@ -57,3 +57,17 @@ def test_stream_keeps_latest_export_and_matches_batch(spark, tmp_path):
     # Same answer as the batch merge over every file.
     batch = screen(current_profiles(spark.read.parquet(f"{src}/*")))
     assert {r["candidate_id"]: r["filter_reason"] for r in batch.collect()} == got
+
+
+def test_incremental_screening_of_a_table_equals_batch_screening(spark, data_dir):
+    import os
+
+    from talentsieve.plans import profiles
+
+    tables = os.path.join(data_dir, "sf0.001")
+    streamed = exports.screen_exports_incrementally(spark, tables)
+    batch = profiles.screen_profiles(spark, tables)
+    streamed = streamed.select(*batch.columns)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
