@@ -168,15 +168,16 @@ def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool) -> Da
 
 def _query_blocks(queries: DataFrame, max_block: int, seed: int = 0):
     """Yield (ids, matrix) blocks of at most ``max_block`` queries, splitting by hash as needed."""
-    n = queries.count()
-    if n == 0:
+    rows = queries.select("query_id", "embedding").limit(max_block + 1).collect()
+    if not rows:
         return
-    if n <= max_block:
-        rows = queries.select("query_id", "embedding").collect()
+    if len(rows) <= max_block:
         ids = [r["query_id"] for r in rows]
         mat = np.asarray([r["embedding"] for r in rows], dtype=np.float64)
         yield ids, mat
         return
+    del rows
+    n = queries.count()
     parts = math.ceil(2 * n / max_block)
     bucket = F.pmod(F.xxhash64(F.col("query_id"), F.lit(seed)), F.lit(parts))
     for b in range(parts):

@@ -78,11 +78,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/talentsieve-out/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut lineage by writing ``df`` as a Parquet table in the shared checkpoint folder and reading it back.
 
-    Used where one expensive intermediate feeds several outputs, so that a lost
-    executor re-reads the checkpoint rather than recomputing the whole plan.
+    Used where one expensive intermediate feeds several outputs, so that the
+    outputs do not recompute it and a lost executor re-reads the table rather
+    than the whole plan. Unlike an RDD checkpoint of an unpersisted plan, the
+    plan runs once.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

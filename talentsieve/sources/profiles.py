@@ -27,9 +27,9 @@ def completeness(columns: list[str] = RECORD_COLUMNS[1:]) -> Column:
     return total
 
 
-def _hashable(df: DataFrame, name: str) -> Column:
+def _hashable(schema: T.StructType, name: str) -> Column:
     """A column with the same content as ``name`` that ``xxhash64`` accepts: maps become entry arrays."""
-    dtype = df.schema[name].dataType
+    dtype = schema[name].dataType
     if isinstance(dtype, T.MapType):
         return F.map_entries(F.col(name))
     if isinstance(dtype, T.StructType) and any(isinstance(f.dataType, T.MapType) for f in dtype.fields):
@@ -42,7 +42,8 @@ def _hashable(df: DataFrame, name: str) -> Column:
 
 def content_hash(df: DataFrame, columns: list[str] = RECORD_COLUMNS) -> Column:
     """A 64-bit hash of a row's record fields, nested values included."""
-    return F.xxhash64(*[_hashable(df, c) for c in columns])
+    schema = df.schema
+    return F.xxhash64(*[_hashable(schema, c) for c in columns])
 
 
 def current_profiles(exports: DataFrame) -> DataFrame:
