@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +13,16 @@ from talentsieve.sources.shortlists import csv_records, scan_rows
 from talentsieve.sources.tables import read_table
 
 
+# A URI scheme with its authority, as in ``file:``, ``file://`` or ``hdfs://host:8020``.
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
 def relative_path(path: F.Column, root: str) -> F.Column:
-    """``path`` with the ``file:`` scheme and the ``root`` folder prefix removed."""
-    prefix = root.rstrip("/") + "/"
-    bare = F.regexp_replace(path, r"^file:(//)?", "")
-    bare = F.when(F.startswith(bare, F.lit("/")), bare).otherwise(F.concat(F.lit("/"), bare))
-    norm_prefix = prefix if prefix.startswith("/") else "/" + prefix
+    """``path`` relative to the ``root`` folder, comparing both without scheme and authority."""
+    prefix = re.sub(_SCHEME, "", root).rstrip("/") + "/"
+    bare = F.regexp_replace(path, _SCHEME, "")
     return F.when(
-        F.startswith(bare, F.lit(norm_prefix)), F.substring(bare, len(norm_prefix) + 1, 1 << 30)
+        F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30)
     ).otherwise(path)
 
 
