@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from talentsieve.functions.text import empty_if_null
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 TOKEN_RE = regex.compile(TOKEN_SPLIT)
