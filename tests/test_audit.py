@@ -1,6 +1,5 @@
 """Shortlist audit: each planted fault is reported, and a clean file gives nothing."""
 
-
 from talentsieve.operators import audit
 from talentsieve.sources.shortlists import csv_records, scan_rows
 
