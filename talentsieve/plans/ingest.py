@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentsieve.functions.paths import relative_path
 from talentsieve.sources.dumps import read_json_arrays, read_jsonl
 from talentsieve.sources.jobs import job_quarantine, jobs_table, parse_job_files
 from talentsieve.sources.shortlists import csv_records, scan_rows
 from talentsieve.sources.tables import read_table
 
 
-# A URI scheme with its authority, as in ``file:``, ``file://`` or ``hdfs://host:8020``.
-_SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
-
-
-def relative_path(path: F.Column, root: str) -> F.Column:
-    """``path`` relative to the ``root`` folder, comparing both without scheme and authority."""
-    prefix = re.sub(_SCHEME, "", root).rstrip("/") + "/"
-    bare = F.regexp_replace(path, _SCHEME, "")
-    return F.when(
-        F.startswith(bare, F.lit(prefix)), F.substring(bare, len(prefix) + 1, 1 << 30)
-    ).otherwise(path)
-
-
 def profile_ingest_jsonl_folder(spark: SparkSession, root: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Read every ``*.jsonl`` / ``*.jsonl.gz`` file under ``root``: ``(records, quarantine)`` with relative paths."""
     records, quarantine = read_jsonl(spark, root, strict)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from talentsieve.functions.paths import relative_path
 from talentsieve.functions.text import strip
 
 # Per-record output of the tokeniser. ``status`` is 'ok', 'empty', 'encoding'
@@ -150,10 +151,7 @@ def read_shortlist_folder(spark: SparkSession, root: str) -> DataFrame:
         .option("pathGlobFilter", "*.csv")
         .load(root)
     )
-    prefix = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.col("path"), r"^file:", "")
-    rel = F.when(F.startswith(rel, F.lit(prefix)), F.substring(rel, len(prefix) + 1, 1 << 30)).otherwise(rel)
-    return files.select(rel.alias("path"), "content")
+    return files.select(relative_path(F.col("path"), root).alias("path"), "content")
 
 
 def scan_shortlists(spark: SparkSession, root: str) -> DataFrame:
