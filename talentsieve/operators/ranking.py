@@ -93,9 +93,11 @@ def score_range(shortlist: DataFrame) -> DataFrame:
     )
 
 
-def leaderboard(scanned: DataFrame, n: int = 10) -> DataFrame:
-    """The first ``n`` ranks of each shortlist file; a repeated rank keeps its earliest line."""
+def leaderboard(scanned: DataFrame, n: int | None = 10) -> DataFrame:
+    """The first ``n`` ranks of each shortlist file (every rank when ``n`` is None); a repeated
+    rank keeps its earliest line."""
     w = Window.partitionBy("path", "rank").orderBy("line_num")
-    first = scanned.where(F.col("rank").isNotNull() & (F.col("rank") <= n))
+    ranked = F.col("rank").isNotNull()
+    first = scanned.where(ranked if n is None else ranked & (F.col("rank") <= n))
     first = first.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return first.select("path", "rank", "candidate_id", "score")

@@ -99,9 +99,13 @@ def explain_shortlist(spark: SparkSession, tables_dir: str, policy: Policy = DEF
     return out.select("query_id", "rank", "candidate_id", "score", F.col("explanation").alias("reasoning"))
 
 
-def explain_selected_candidates(spark: SparkSession, tables_dir: str, n: int = 10,
+def explain_selected_candidates(spark: SparkSession, tables_dir: str, n: int | None = None,
                                 generator_factory: Callable[[], models.Generator] = models.overlap_explainer) -> DataFrame:
-    """One model explanation for each of the first ``n`` candidates of every submitted shortlist."""
+    """One model explanation for each ranked candidate of every submitted shortlist.
+
+    ``n`` limits the selection to the first ``n`` ranks of each file, as a
+    dashboard showing the top of each submission would.
+    """
     chosen = leaderboard(spark, tables_dir, n).withColumn(
         "query_id", F.regexp_extract(F.col("path"), r"([^/]+)/[^/]+$", 1)
     )
