@@ -27,6 +27,14 @@ def publish_score(final: str = "final_score") -> F.Column:
     return py_round(F.col(final), 4)
 
 
+def ranked_top(scored: DataFrame, policy: Policy = DEFAULT_POLICY, n: int | None = None) -> DataFrame:
+    """:func:`top_n` on the final score, or on the published score when the policy says so."""
+    n = policy.top_n if n is None else n
+    if not policy.rank_on_published_score:
+        return top_n(scored, n)
+    return top_n(scored.withColumn("_published", publish_score()), n, "_published").drop("_published")
+
+
 def number_shortlist(top: DataFrame) -> DataFrame:
     """``query_id, rank, candidate_id, score`` from ``top_n`` rows."""
     return top.select(
@@ -52,10 +60,9 @@ def rerank(
     """
     if semantic not in rows.columns:
         raise ValueError(f"re-ranking needs a '{semantic}' column; found {rows.columns}")
-    n = policy.top_n if n is None else n
     scored = with_rank_inputs(rows, policy=policy) if with_inputs else rows
     scored = with_final_score(scored, semantic)
-    top = top_n(scored, n)
+    top = ranked_top(scored, policy, n)
     return top.select(
         "query_id",
         F.col("position").alias("rank"),

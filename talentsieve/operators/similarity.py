@@ -83,8 +83,11 @@ def _dot_sequential(qmat: np.ndarray, xmat: np.ndarray) -> np.ndarray:
     return out
 
 
-def _final_scores(sem: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """The ranking score of every (query, candidate) pair, as the final-score column computes it."""
+def _final_scores(sem: np.ndarray, batch: pa.RecordBatch, places: int = 6) -> np.ndarray:
+    """The ranking score of every (query, candidate) pair, as the final-score column computes it.
+
+    With ``places`` 4 it is the published score: the final score rounded again to 4 places.
+    """
     def col(name: str) -> np.ndarray:
         return batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
 
@@ -96,13 +99,13 @@ def _final_scores(sem: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
     final = py_round_np(clamped, 6)
     gate = batch.column("gate").to_numpy(zero_copy_only=False).astype(bool)
     final[:, gate] = 0.0
-    return final
+    return final if places == 6 else py_round_np(final, places)
 
 
 RANK_COLUMNS = ["gate", "availability", "engagement", "fit", "honeypot_penalty"]
 
 
-def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool) -> DataFrame:
+def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool, places: int = 6) -> DataFrame:
     """Per-task top k of every query in the broadcast block ``shared`` = (ids, matrix)."""
     cols = ["candidate_id", "embedding"] + (RANK_COLUMNS if by_final else [])
     out_schema = "query_id string, candidate_id string, semantic_score double, _key double"
@@ -117,7 +120,7 @@ def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool)
             flat = batch.column("embedding").values.to_numpy(zero_copy_only=False)
             xmat = flat.astype(np.float64).reshape(batch.num_rows, dim)
             sem = _dot_sequential(qmat, xmat)
-            key = _final_scores(sem, batch) if by_final else sem
+            key = _final_scores(sem, batch, places) if by_final else sem
             idx = _topk_indices(key, ids, k)
             found = (
                 np.take_along_axis(key, idx, 1),
@@ -146,7 +149,7 @@ def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool)
     return candidates.select(*cols).mapInArrow(per_partition, out_schema)
 
 
-def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool) -> DataFrame:
+def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool, places: int = 6) -> DataFrame:
     """Top k per query for a query set larger than one block.
 
     The candidates are checkpointed once, so the blocks rescan that table
@@ -161,7 +164,7 @@ def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool) -> Da
     out = scratch_path(spark, "topk-blocks")
     for i, (ids, mat) in enumerate(blocks):
         shared = spark.sparkContext.broadcast((ids, mat))
-        _block_topk(stored, shared, mat.shape[1], k, by_final).write.mode("overwrite").parquet(f"{out}/block={i}")
+        _block_topk(stored, shared, mat.shape[1], k, by_final, places).write.mode("overwrite").parquet(f"{out}/block={i}")
         shared.destroy()
     return spark.read.parquet(out).drop("block")
 
@@ -190,13 +193,15 @@ def top_k_pairs(
     k: int,
     by_final: bool = False,
     max_block: int = MAX_QUERY_BLOCK,
+    final_places: int = 6,
 ) -> DataFrame:
     """Per query, the k candidates of highest score, ties by candidate id; numbered ``hit_rank``.
 
     ``candidates`` has ``candidate_id`` and a valid ``embedding``; ``queries``
     has ``query_id`` and a valid ``embedding`` of the same width. The score is
     the inner product, or with ``by_final`` the final score computed from the
-    inner product and the candidate's ``gate`` and multiplier columns.
+    inner product and the candidate's ``gate`` and multiplier columns, rounded to
+    ``final_places`` (4 ranks on the published score).
     Returns ``query_id, hit_rank, candidate_id, semantic_score``.
     """
     spark = candidates.sparkSession
@@ -209,9 +214,11 @@ def top_k_pairs(
     second = next(blocks, None)
     if second is None:
         ids, mat = first
-        local = _block_topk(candidates, spark.sparkContext.broadcast((ids, mat)), mat.shape[1], k, by_final)
+        local = _block_topk(
+            candidates, spark.sparkContext.broadcast((ids, mat)), mat.shape[1], k, by_final, final_places
+        )
     else:
-        local = _blockwise_topk(candidates, itertools.chain([first, second], blocks), k, by_final)
+        local = _blockwise_topk(candidates, itertools.chain([first, second], blocks), k, by_final, final_places)
     w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc("candidate_id"))
     ranked = local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k)
     return ranked.select("query_id", "hit_rank", "candidate_id", "semantic_score")

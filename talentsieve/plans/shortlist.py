@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from talentsieve.operators.ranking import (
     number_shortlist,
+    ranked_top,
     rerank,
     score_order_warnings,
     score_range,
-    top_n,
     zero_score_count,
 )
 from talentsieve.operators.scoring import lexical_score, with_final_score
@@ -45,7 +45,7 @@ def scored_hits(hits: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def shortlist_from_scored(scored: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Top ``top_n`` per job by final score, numbered, published and explained."""
-    top = top_n(scored, policy.top_n)
+    top = ranked_top(scored, policy)
     return top.select(
         "query_id",
         F.col("position").alias("rank"),
@@ -106,13 +106,13 @@ def final_scores(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_
 def top_candidates(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per job, the 100 hits of highest final score, ties by candidate id, with their position."""
     scored = candidate_shortlist_frames(spark, tables_dir, policy)[1]
-    return top_n(scored, policy.top_n).select("query_id", "position", "candidate_id", "final_score")
+    return ranked_top(scored, policy).select("query_id", "position", "candidate_id", "final_score")
 
 
 def number_shortlist_query(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Numbered top candidates with the score published at four places."""
     scored = candidate_shortlist_frames(spark, tables_dir, policy)[1]
-    return number_shortlist(top_n(scored, policy.top_n))
+    return number_shortlist(ranked_top(scored, policy))
 
 
 def zero_score_count_query(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -140,7 +140,7 @@ def template_reasoning_verdict_query(spark: SparkSession, tables_dir: str, polic
     from talentsieve.operators.text import reasoning_verdict
 
     scored = candidate_shortlist_frames(spark, tables_dir, policy)[1]
-    top = top_n(scored, policy.top_n)
+    top = ranked_top(scored, policy)
     return top.select("query_id", F.col("position").alias("rank"), reasoning_verdict(F.col("position"), policy).alias("verdict"))
 
 
@@ -161,7 +161,8 @@ def rerank_survivors(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
     same re-ranking used everywhere else.
     """
     candidates, queries = load_search_inputs(spark, tables_dir, policy)
-    pairs = top_k_pairs(candidates, queries, policy.top_n, by_final=True)
+    places = 4 if policy.rank_on_published_score else 6
+    pairs = top_k_pairs(candidates, queries, policy.top_n, by_final=True, final_places=places)
     rows = pairs.drop("hit_rank").join(candidates.drop("embedding"), "candidate_id", "inner")
     return rerank(rows, policy, with_inputs=False).select(*SHORTLIST_OUT)
 

@@ -189,6 +189,9 @@ class Policy:
     retrieve_k: int = 300
     store_k: int = 500
     top_n: int = 100
+    # Rank on the published 4-place score instead of the 6-place final score, so that equal
+    # published neighbours are always in id order (the ranking shifts only among such ties).
+    rank_on_published_score: bool = False
     vector_dim: int = 64
 
     # Explanation tiers: ranks up to strong_tier are strong, up to moderate_tier moderate.
