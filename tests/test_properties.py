@@ -12,7 +12,6 @@ from talentsieve.plans import profiles, shortlist
 from talentsieve.policy import DEFAULT_POLICY as P
 
 
-
 def maybe_num(lo, hi):
     return st.one_of(st.none(), st.floats(lo, hi, allow_nan=False))
 
