@@ -43,9 +43,16 @@ def contains_any(c: Column, words: Iterable[str]) -> Column:
     return c.rlike(literal_alternation(words))
 
 
+def _sql_string(w: str) -> str:
+    return "'" + w.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def lit_array(words: Iterable[str]) -> Column:
-    """A constant array<string> of ``words``."""
-    return F.array(*[F.lit(w) for w in words])
+    """A constant array<string> of ``words``, built as one SQL expression rather than one literal per word."""
+    words = list(words)
+    if not words:
+        return F.array().cast("array<string>")
+    return F.expr("array(" + ", ".join(_sql_string(w) for w in words) + ")")
 
 
 def safe_size(c: Column) -> Column:
