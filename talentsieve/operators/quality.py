@@ -211,6 +211,8 @@ def profile_violations(rows: DataFrame) -> DataFrame:
         "exported_at",
         F.explode(F.filter(profile_checks(), lambda c: c["broken"])).alias("c"),
     ).select("candidate_id", "exported_at", F.col("c.field").alias("field"), F.col("c.rule").alias("rule"))
+    # Serialised rows, not content_hash: a hash that skips nulls could merge rows that differ only
+    # in which fields are null, and this rule must tell every distinct row apart.
     row_hash = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in rows.columns])))
     repeated = (
         rows.select("candidate_id", row_hash.alias("h"))

@@ -6,7 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from talentsieve.plans.runs import upsert_current, write_current
-from talentsieve.sources.profiles import content_hash, current_profiles
+from talentsieve.functions.records import content_hash
+from talentsieve.sources.profiles import current_profiles
 from talentsieve.sources.tables import read_table
 
 

@@ -66,3 +66,12 @@ def test_repeated_id_once_per_id_on_distinct_rows(spark):
     got = found(spark, [a, copy.deepcopy(a), b, copy.deepcopy(b)])
     assert got == [(a["candidate_id"], "candidate_id", "repeated_id")]
     assert found(spark, [a, copy.deepcopy(a)]) == []
+
+
+def test_rows_differing_only_in_which_field_is_null_are_distinct(spark):
+    a = copy.deepcopy(base_record())
+    a["profile"]["headline"], a["profile"]["summary"] = None, "same text"
+    b = copy.deepcopy(base_record())
+    b["profile"]["headline"], b["profile"]["summary"] = "same text", None
+    got = [r for r in found(spark, [a, b]) if r[2] == "repeated_id"]
+    assert got == [(a["candidate_id"], "candidate_id", "repeated_id")]
