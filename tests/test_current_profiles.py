@@ -45,3 +45,22 @@ def test_upsert_applies_later_rows_once(spark, data_dir, tmp_path):
     assert v2.count() == current.count()
     assert v2.where(F.col("candidate_id") == first_id).first()["source_file"] == "exports/2026-06-02/later.jsonl"
     assert keyed(v3) == keyed(v2)
+
+
+def test_a_hot_candidate_reduces_map_side(spark, data_dir):
+    exports = read_table(spark, os.path.join(data_dir, "sf0.01"), "profiles")
+    hot_id = exports.select("candidate_id").orderBy("candidate_id").first()[0]
+    n = exports.count()
+    # Made-up repeats of one candidate's rows, about half as many as all other rows, each a minute apart.
+    hot = exports.where(F.col("candidate_id") == hot_id)
+    per_row = n // (2 * hot.count()) + 1
+    copies = hot.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(per_row)))).withColumn(
+        "exported_at", F.col("exported_at") + F.make_interval(mins=F.col("k"))
+    ).drop("k")
+    skewed = exports.unionByName(copies).repartition(8)
+    merged = current_profiles(skewed)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max_by") > plan.index("Exchange hashpartitioning")  # partial step sits below
+    assert merged.count() == exports.select("candidate_id").distinct().count()
+    latest = merged.where(F.col("candidate_id") == hot_id).first()["exported_at"]
+    assert latest == hot.unionByName(copies).agg(F.max("exported_at")).first()[0]
