@@ -136,5 +136,5 @@ ORDER BY rejected DESC, filter_reason ASC"""
 SCREEN_SUMMARY_SQL = f"""{_WITH},{SCREEN_REASONS_CTE}
 SELECT count(*) AS total,
        count(*) FILTER (WHERE filter_reason = '') AS passed,
-       100.0 * count(*) FILTER (WHERE filter_reason = '') / greatest(count(*), 1) AS pass_pct
+       CAST(100.0 * count(*) FILTER (WHERE filter_reason = '') / greatest(count(*), 1) AS DOUBLE) AS pass_pct
 FROM screened"""
