@@ -94,3 +94,35 @@ def test_text_projections_follow_their_formats(spark, data_dir, scale):
         assert set(got) == set(records)
         bad = [cid for cid, text in got.items() if text != expected(records[cid])]
         assert not bad, (job.__name__, bad[:3], [got[c] for c in bad[:1]], [expected(records[c]) for c in bad[:1]])
+
+
+def cut(text, n):
+    return text[:n] + "..." if len(text) > n else text
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_compact_context_and_prompt(spark, data_dir, scale):
+    from talentsieve.plans import explain, ingest
+
+    tables = os.path.join(data_dir, scale)
+    records = {r["candidate_id"]: r for r in load_current_profiles(spark, tables).collect()}
+    jobs = {r["query_id"]: r["jd_text"] for r in ingest.job_description_ingest(spark, tables).collect()}
+
+    compact = explain.compact_context(spark, tables).collect()
+    assert compact
+    for r in compact:
+        rec = records[r["candidate_id"]]
+        roles = rec["career_history"] or []
+        recent = None if not roles else cut(f(roles[0], "description"), 300)
+        want = ([None if s is None else s["name"] for s in (rec["skills"] or [])[:5]],
+                f(rec["profile"], "years_of_experience", None), recent, cut(jobs.get(r["query_id"], ""), 1500))
+        assert (list(r["skills"] or []), r["years_of_experience"], r["recent_job"], r["jd_excerpt"]) == want
+
+    prompts = explain.explanation_prompt(spark, tables).collect()
+    assert prompts
+    for r in prompts:
+        rec = records[r["candidate_id"]]
+        context = (context_profile(rec) + "\nSkills: " + context_skills(rec) + "\nRecent History:\n"
+                   + context_history(rec))
+        assert r["context"] == context
+        assert context in r["prompt"] and jobs.get(r["query_id"], "") in r["prompt"]
