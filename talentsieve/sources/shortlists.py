@@ -143,20 +143,19 @@ def scan_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def read_shortlist_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Binary listing of every ``.csv`` file under ``root``, with paths relative to it."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(root)
-    )
+def read_shortlist_folder(spark: SparkSession, root: str, glob: str | None = "*.csv") -> DataFrame:
+    """Binary listing of the files under ``root`` whose names match ``glob`` (every file when None),
+    with paths relative to ``root``."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.load(root)
     return files.select(relative_path(F.col("path"), root).alias("path"), "content")
 
 
-def scan_shortlists(spark: SparkSession, root: str) -> DataFrame:
-    """Read every shortlist CSV under ``root`` back into typed rows."""
-    return scan_rows(csv_records(read_shortlist_folder(spark, root)))
+def scan_shortlists(spark: SparkSession, root: str, glob: str | None = "*.csv") -> DataFrame:
+    """Read the shortlist files under ``root`` (see :func:`read_shortlist_folder`) back into typed rows."""
+    return scan_rows(csv_records(read_shortlist_folder(spark, root, glob)))
 
 
 def _csv_cell(c: F.Column) -> F.Column:
