@@ -1,0 +1,52 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from talentsieve.session import materialize
+
+
+def connected_components(links: DataFrame, rounds: int = 60) -> DataFrame:
+    """Give every node of ``links`` (columns ``a`` and ``b``) the smallest node that it can reach.
+
+    Each round first hangs every node's larger neighbours on its smallest
+    neighbour, then its smaller neighbours, so chains shorten quickly and no
+    step gathers a node's neighbours in one row. Rounds are written to the
+    shared checkpoint folder. Links with a null end and loops are ignored.
+    Returns ``node`` and ``component``; nodes without links don't appear.
+    """
+    tree = materialize(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
+        "links",
+    )
+    mark = _mark(tree)
+    for _ in range(rounds):
+        if not mark[0]:
+            break
+        tree = materialize(_hang_smaller(_hang_larger(tree)), "links")
+        before, mark = mark, _mark(tree)
+        if mark == before:
+            break
+    else:
+        raise RuntimeError(f"components did not settle in {rounds} rounds")
+    roots = tree.select(F.col("b").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return tree.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+
+
+def _mark(tree: DataFrame) -> tuple:
+    """Row count and an order-free digest of the links."""
+    return tuple(tree.select(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def _hang_larger(tree: DataFrame) -> DataFrame:
+    both = tree.unionByName(tree.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+
+
+def _hang_smaller(tree: DataFrame) -> DataFrame:
+    least = tree.groupBy("a").agg(F.min("b").alias("least"))
+    moved = tree.join(least, "a").where("b <> least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
