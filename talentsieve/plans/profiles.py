@@ -21,53 +21,53 @@ def profile_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_current_profiles(spark, tables_dir)
 
 
-def _flag(spark: SparkSession, tables_dir: str, rule) -> DataFrame:
-    return screening.flag(load_current_profiles(spark, tables_dir), rule)
+def _flag(spark: SparkSession, tables_dir: str, rule, policy: Policy) -> DataFrame:
+    return screening.flag(load_current_profiles(spark, tables_dir), rule, policy)
 
 
 def reject_experience(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Under four years of experience (null counts as 0)."""
-    return _flag(spark, tables_dir, screening.reject_experience_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_experience_rule(policy), policy)
 
 
 def reject_inactive(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Long idle, not open to work and rarely responding."""
-    return _flag(spark, tables_dir, screening.reject_inactive_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_inactive_rule(policy), policy)
 
 
 def reject_location(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Outside the home country and unwilling to relocate."""
-    return _flag(spark, tables_dir, screening.reject_location_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_location_rule(policy), policy)
 
 
 def reject_services_only(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every role at an IT-services firm."""
-    return _flag(spark, tables_dir, screening.reject_services_only_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_services_only_rule(policy), policy)
 
 
 def reject_research_only(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Every role academic or research."""
-    return _flag(spark, tables_dir, screening.reject_research_only_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_research_only_rule(policy), policy)
 
 
 def reject_off_domain(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Vision, speech or robotics skills with no language or retrieval skill."""
-    return _flag(spark, tables_dir, screening.reject_off_domain_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_off_domain_rule(policy), policy)
 
 
 def reject_irrelevant(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Neither a relevant skill nor an AI job title in the career."""
-    return _flag(spark, tables_dir, screening.reject_irrelevant_rule(policy))
+    return _flag(spark, tables_dir, screening.reject_irrelevant_rule(policy), policy)
 
 
 def disqualify_inactive(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rank-time gate on idle, closed, very unresponsive profiles."""
-    return _flag(spark, tables_dir, scoring.disqualify_inactive(policy))
+    return _flag(spark, tables_dir, scoring.disqualify_inactive(policy), policy)
 
 
 def disqualify_location(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Rank-time gate on profiles outside the home country unwilling to relocate."""
-    return _flag(spark, tables_dir, scoring.disqualify_location(policy))
+    return _flag(spark, tables_dir, scoring.disqualify_location(policy), policy)
 
 
 def screen_profiles(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -91,46 +91,46 @@ def screen_summary(spark: SparkSession, tables_dir: str, policy: Policy = DEFAUL
     return screening.screen_summary(screen_profiles(spark, tables_dir, policy))
 
 
-def _per_candidate(spark: SparkSession, tables_dir: str, **cols) -> DataFrame:
-    current = screening.with_features(load_current_profiles(spark, tables_dir))
+def _per_candidate(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY, **cols) -> DataFrame:
+    current = screening.with_features(load_current_profiles(spark, tables_dir), policy)
     return current.select("candidate_id", *[c.alias(name) for name, c in cols.items()])
 
 
 def days_inactive(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Days from last activity to the as-of date, never negative, the unknown default when invalid."""
-    return _per_candidate(spark, tables_dir, days_inactive=scoring.days_inactive(policy))
+    return _per_candidate(spark, tables_dir, policy, days_inactive=scoring.days_inactive(policy))
 
 
 def honeypot_score(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Fake-profile inconsistency score, capped at 1."""
-    return _per_candidate(spark, tables_dir, honeypot_score=scoring.honeypot_score(policy))
+    return _per_candidate(spark, tables_dir, policy, honeypot_score=scoring.honeypot_score(policy))
 
 
 def availability_multiplier(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Availability multiplier in [0.30, 1.25]."""
-    return _per_candidate(spark, tables_dir, availability=scoring.availability(policy))
+    return _per_candidate(spark, tables_dir, policy, availability=scoring.availability(policy))
 
 
 def engagement_multiplier(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Engagement multiplier in [0.70, 1.30]."""
-    return _per_candidate(spark, tables_dir, engagement=scoring.engagement(policy))
+    return _per_candidate(spark, tables_dir, policy, engagement=scoring.engagement(policy))
 
 
 def fit_multiplier(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Fit multiplier in [0.50, 1.15]."""
-    return _per_candidate(spark, tables_dir, fit=scoring.fit(policy))
+    return _per_candidate(spark, tables_dir, policy, fit=scoring.fit(policy))
 
 
 def honeypot_penalty(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Penalty multiplier from the honeypot score."""
     return _per_candidate(
-        spark, tables_dir, honeypot_penalty=scoring.honeypot_penalty(scoring.honeypot_score(policy), policy)
+        spark, tables_dir, policy, honeypot_penalty=scoring.honeypot_penalty(scoring.honeypot_score(policy), policy)
     )
 
 
 def lexical_score(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Model-free relevance from distinct relevant skills and the experience band."""
-    return _per_candidate(spark, tables_dir, lexical_score=scoring.lexical_score(policy))
+    return _per_candidate(spark, tables_dir, policy, lexical_score=scoring.lexical_score(policy))
 
 
 def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,7 +145,7 @@ def retrieval_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def template_reasoning_lead(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """First clause of a shortlist explanation."""
-    return _per_candidate(spark, tables_dir, lead=text.reasoning_lead(policy))
+    return _per_candidate(spark, tables_dir, policy, lead=text.reasoning_lead(policy))
 
 
 def context_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def publish(spark: SparkSession, rows: DataFrame, out_dir: str) -> DataFrame:
     """Write one shortlist CSV per job and log score-order warnings; returns the written rows read back."""
     rows = materialize(rows.select(*shortlist.SHORTLIST_OUT))
     warnings = score_order_warnings(rows)
-    for w in warnings.limit(20).collect():
+    for w in warnings.toLocalIterator():
         log.warning("score at rank %s of %s rises above the previous rank", w["rank"], w["query_id"])
     write_shortlists(rows, out_dir)
     return read_written_shortlists(spark, out_dir)

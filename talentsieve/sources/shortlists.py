@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -34,6 +35,7 @@ def _tokenise(content: bytes) -> tuple[str, list[tuple[int, int, list[str]]]]:
         text = bytes(content).decode("utf-8")
     except UnicodeDecodeError:
         return "encoding", []
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(text, newline=""))
     records = []
     start = 1
@@ -178,7 +180,7 @@ def shortlist_lines(shortlist: DataFrame) -> DataFrame:
 
 
 def write_shortlists(shortlist: DataFrame, out_dir: str) -> str:
-    """Write one CSV file per job, ``out_dir/query_id=<id>/shortlist.csv``, replacing ``out_dir``.
+    """Write one CSV file per job, ``out_dir/query_id=<id>/shortlist.csv``. Files of other jobs stay.
 
     Each job's rows go to one task (a job has at most ``top_n`` rows), sorted by
     rank behind the header line; lines end in CR LF and the text is UTF-8
@@ -194,6 +196,7 @@ def write_shortlists(shortlist: DataFrame, out_dir: str) -> str:
         .sortWithinPartitions("query_id", "rank")
         .drop("rank")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("query_id")
         .option("lineSep", "\r\n")
         .text(out_dir)
@@ -210,7 +213,8 @@ def _name_parts(spark: SparkSession, out_dir: str, name: str) -> None:
     fs = base.getFileSystem(conf)
     for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(out_dir.rstrip("/") + "/*/part-*")) or []:
         src = status.getPath()
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(src.getParent(), name))
+        if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(src.getParent(), name)):
+            raise OSError(f"could not rename {src} to {name}")
 
 
 SHORTLIST_HEADER = ("candidate_id", "rank", "score", "reasoning")
