@@ -29,11 +29,6 @@ DEFAULT_DIM = 384
 Encoder = Callable[[list[str]], np.ndarray]
 Generator = Callable[[list[str]], list[str]]
 
-# Fallback texts of a generation step.
-NO_JOB_TEXT = "No job description provided."
-BLANK_OUTPUT = "Could not generate reasoning."
-FAILED_OUTPUT = "Error generating reasoning."
-
 
 def _hashing_udf(dim: int):
     @F.pandas_udf(T.ArrayType(T.FloatType()))
@@ -72,7 +67,7 @@ def embed(df: DataFrame, text_col: str, out_col: str = "embedding", encoder_fact
 
     With ``encoder_factory``, each worker builds the encoder once; it maps a
     list of texts to an (n, d) array, whose rows are scaled to unit length
-    here. Otherwise the built-in hashing encoder runs in the JVM.
+    here. Otherwise the built-in hashing encoder is used.
     """
     if encoder_factory is None:
         return df.withColumn(out_col, hashing_embed(F.col(text_col), dim))
@@ -93,51 +88,41 @@ def embed(df: DataFrame, text_col: str, out_col: str = "embedding", encoder_fact
 
 def generate(df: DataFrame, prompt_col: str, out_col: str, generator_factory: Callable[[], Generator],
              jd_col: str | None = None) -> DataFrame:
-    """Add ``out_col``: the generator's stripped output for each prompt, with per-row fallbacks.
+    """Add ``out_col``, the generator's stripped output for each prompt, and ``<out_col>_status``.
 
-    A blank job text gives ``NO_JOB_TEXT`` without calling the model; blank
-    output gives ``BLANK_OUTPUT``; a failed call gives ``FAILED_OUTPUT``. One
-    failed row never fails the job.
+    The status is ``done``, ``no_job_text`` (blank job text; the model isn't
+    called), ``blank`` (the model answered nothing) or ``failed``. The output is
+    null unless done. One failed row never fails the job or its neighbours.
     """
-    schema = T.StructType(df.schema.fields + [T.StructField(out_col, T.StringType())])
+    added = [T.StructField(out_col, T.StringType()), T.StructField(f"{out_col}_status", T.StringType())]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         model = generator_factory()
         for pdf in batches:
             prompts = pdf[prompt_col].fillna("").astype(str).tolist()
-            blank_job = (
-                pdf[jd_col].fillna("").astype(str).str.strip().eq("").tolist() if jd_col else [False] * len(prompts)
-            )
-            todo = [i for i, blank in enumerate(blank_job) if not blank]
-            outputs = [NO_JOB_TEXT] * len(prompts)
-            try:
-                answers = list(model([prompts[i] for i in todo])) if todo else []
-            except Exception:
-                answers = None
-            for pos, i in enumerate(todo):
-                if answers is None or pos >= len(answers):
-                    outputs[i] = _one(model, prompts[i])
-                else:
-                    outputs[i] = _clean(answers[pos])
-            pdf[out_col] = outputs
+            has_job = pdf[jd_col].fillna("").astype(str).str.strip().ne("").tolist() if jd_col else [True] * len(prompts)
+            asked = [prompt for prompt, wanted in zip(prompts, has_job) if wanted]
+            answers = iter(_answers(model, asked))
+            results = [next(answers) if wanted else (None, "no_job_text") for wanted in has_job]
+            pdf[out_col] = [text for text, _ in results]
+            pdf[f"{out_col}_status"] = [status for _, status in results]
             yield pdf
 
-    return df.mapInPandas(run, schema)
-
-
-def _clean(answer) -> str:
-    if answer is None:
-        return BLANK_OUTPUT
-    text = str(answer).strip()
-    return text if text else BLANK_OUTPUT
+    return df.mapInPandas(run, T.StructType(df.schema.fields + added))
 
 
-def _one(model: Generator, prompt: str) -> str:
+def _answers(model: Generator, prompts: list[str]) -> list[tuple[str | None, str]]:
+    """Text and status for each prompt. A batch that fails or comes back short is asked again prompt by prompt."""
+    if not prompts:
+        return []
     try:
-        out = list(model([prompt]))
+        answers = list(model(prompts))
     except Exception:
-        return FAILED_OUTPUT
-    return _clean(out[0]) if out else FAILED_OUTPUT
+        answers = []
+    if len(answers) < len(prompts):
+        return [(None, "failed")] if len(prompts) == 1 else [_answers(model, [prompt])[0] for prompt in prompts]
+    texts = [str(answer or "").strip() for answer in answers[:len(prompts)]]
+    return [(text, "done") if text else (None, "blank") for text in texts]
 
 
 class OverlapExplainer:

@@ -45,7 +45,8 @@ def feature_columns(policy: Policy = DEFAULT_POLICY) -> dict[str, Column]:
         F_ACTIVE_DAYS: days_between(F.col("signals.last_active_date"), policy.as_of),
         F_COUNTRY: norm(F.col("profile.country")),
         F_YOE: F.coalesce(F.col("profile.years_of_experience"), F.lit(0.0)),
-        F_CAREER_N: safe_size(F.col("career_history")),
+        # counted on one nested field, so that a scan needn't read the others
+        F_CAREER_N: safe_size(F.col("career_history.company")),
     }
 
 

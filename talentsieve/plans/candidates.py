@@ -42,7 +42,7 @@ def job_queries(jobs: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
 
 def load_search_inputs(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY):
     """``(candidates, queries)`` read from a tables folder."""
-    current = load_current_profiles(spark, tables_dir)
+    current = load_current_profiles(spark, tables_dir, TEXT_FIELDS)
     vectors = read_table(spark, tables_dir, "profile_vectors")
     jobs = read_table(spark, tables_dir, "job_vectors")
     return searchable_survivors(current, vectors, policy), job_queries(jobs, policy)

@@ -18,32 +18,44 @@ from talentsieve.operators import models
 from talentsieve.operators.ranking import rerank
 from talentsieve.operators.screening import screen
 from talentsieve.operators.similarity import top_k_pairs, valid_queries
-from talentsieve.operators.text import cut, explanation_context, prompt
+from talentsieve.operators.text import cut, embed_text, explanation_context, prompt
 from talentsieve.plans.audit import leaderboard
-from talentsieve.plans.candidates import RECORD_FIELDS, scored_survivors
+from talentsieve.plans.candidates import RECORD_FIELDS, TEXT_FIELDS, scored_survivors
 from talentsieve.plans.ingest import job_description_ingest
 from talentsieve.plans.shortlist import SHORTLIST_OUT, candidate_shortlist
 from talentsieve.policy import DEFAULT_POLICY, Policy
+from talentsieve.session import materialize
 from talentsieve.sources.profiles import load_current_profiles
 
 
+#: Stands where the model gave no explanation.
+UNEXPLAINED = "No explanation available."
+
+
 def _with_profiles_and_jobs(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
-    current = load_current_profiles(spark, tables_dir).select("candidate_id", *RECORD_FIELDS)
+    current = load_current_profiles(spark, tables_dir, RECORD_FIELDS).drop("source_file", "exported_at")
     jobs = job_description_ingest(spark, tables_dir)
     joined = rows.join(current, "candidate_id", "inner")
     return joined.join(jobs, "query_id", "left").withColumn("jd_text", empty_if_null(F.col("jd_text")))
 
 
+def _explained(prompts: DataFrame, generator_factory: Callable[[], models.Generator]) -> DataFrame:
+    """Prompts with the model's ``explanation``, or a fixed text where it gave none."""
+    out = models.generate(prompts, "prompt", "explanation", generator_factory, jd_col="jd_text")
+    return out.withColumn("explanation", F.coalesce("explanation", F.lit(UNEXPLAINED)))
+
+
 def explanation_prompt(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
                        template: str | None = None) -> DataFrame:
     """Per shortlist row, the model context and the chat prompt wrapping it with the job text."""
-    rows = candidate_shortlist(spark, tables_dir, policy).select("query_id", "rank", "candidate_id")
-    rows = _with_profiles_and_jobs(spark, tables_dir, rows)
-    ctx = rows.withColumn("context", explanation_context())
+    rows = candidate_shortlist(spark, tables_dir, policy).select("query_id", "candidate_id")
+    return _prompts(spark, tables_dir, rows, template).drop("jd_text")
+
+
+def _prompts(spark: SparkSession, tables_dir: str, shortlist: DataFrame, template: str | None = None) -> DataFrame:
+    rows = _with_profiles_and_jobs(spark, tables_dir, shortlist).withColumn("context", explanation_context())
     tpl = {} if template is None else {"template": template}
-    return ctx.select(
-        "query_id", "candidate_id", "context", prompt(F.col("jd_text"), F.col("context"), **tpl).alias("prompt")
-    )
+    return rows.select(*shortlist.columns, "context", prompt(F.col("jd_text"), F.col("context"), **tpl).alias("prompt"), "jd_text")
 
 
 def compact_record() -> list[Column]:
@@ -83,19 +95,16 @@ def _compact_prompt(template: str | None = None) -> Column:
 def generate_explanations(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
                           generator_factory: Callable[[], models.Generator] = models.overlap_explainer) -> DataFrame:
     """Model text for every shortlist row's prompt, with a fallback string per failed row."""
-    prompts = explanation_prompt(spark, tables_dir, policy)
-    jobs = job_description_ingest(spark, tables_dir)
-    prompts = prompts.join(jobs, "query_id", "left")
-    out = models.generate(prompts, "prompt", "explanation", generator_factory, jd_col="jd_text")
+    prompts = _prompts(spark, tables_dir, candidate_shortlist(spark, tables_dir, policy).select("query_id", "candidate_id"))
+    out = _explained(prompts, generator_factory)
     return out.select("query_id", "candidate_id", "explanation")
 
 
 def explain_shortlist(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY,
                       generator_factory: Callable[[], models.Generator] = models.overlap_explainer) -> DataFrame:
     """The shortlist with each template reason replaced by a model explanation."""
-    shortlist = candidate_shortlist(spark, tables_dir, policy).drop("reasoning")
-    texts = generate_explanations(spark, tables_dir, policy, generator_factory)
-    out = shortlist.join(texts, ["query_id", "candidate_id"], "left")
+    prompts = _prompts(spark, tables_dir, candidate_shortlist(spark, tables_dir, policy).drop("reasoning"))
+    out = _explained(prompts, generator_factory)
     return out.select("query_id", "rank", "candidate_id", "score", F.col("explanation").alias("reasoning"))
 
 
@@ -112,13 +121,13 @@ def explain_selected_candidates(spark: SparkSession, tables_dir: str, n: int | N
     rows = _with_profiles_and_jobs(spark, tables_dir, chosen)
     compact = rows.select("path", "rank", "query_id", "candidate_id", "jd_text", *compact_record())
     prompts = compact.withColumn("prompt", _compact_prompt())
-    out = models.generate(prompts, "prompt", "explanation", generator_factory, jd_col="jd_text")
+    out = _explained(prompts, generator_factory)
     return out.select("path", "rank", "query_id", "candidate_id", "explanation")
 
 
 def embed_texts(spark: SparkSession, tables_dir: str, encoder_factory=None, dim: int = models.DEFAULT_DIM) -> DataFrame:
     """Unit-length vectors of every profile's encoder text and every job's text."""
-    profiles = screen(load_current_profiles(spark, tables_dir)).select(
+    profiles = screen(load_current_profiles(spark, tables_dir, TEXT_FIELDS)).select(
         F.lit("profile").alias("source"), F.col("candidate_id").alias("id"), F.col("text_to_embed").alias("text")
     )
     jobs = job_description_ingest(spark, tables_dir).select(
@@ -134,24 +143,17 @@ def funnel(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY
     """The whole funnel per job: screen, embed survivors and job texts, top 300, re-rank to 100, explain.
 
     Returns ``query_id, rank, candidate_id, score, reasoning`` with the model's
-    explanation as the reasoning.
+    explanation as the reasoning. The encoder sees only ids and texts, each text
+    once: the vectors are written before the search reads them.
     """
-    current = load_current_profiles(spark, tables_dir)
-    survivors = scored_survivors(current, policy).withColumn("text_to_embed", screen_text())
-    candidates = models.embed(survivors, "text_to_embed", "embedding", encoder_factory, dim)
+    survivors = scored_survivors(load_current_profiles(spark, tables_dir, TEXT_FIELDS), policy)
+    texts = survivors.select("candidate_id", embed_text().alias("text"))
+    vectors = materialize(models.embed(texts, "text", "embedding", encoder_factory, dim).drop("text"), "profile-vectors")
     jobs = job_description_ingest(spark, tables_dir)
-    queries = valid_queries(models.embed(jobs, "jd_text", "embedding", encoder_factory, dim), dim)
-    hits = top_k_pairs(candidates.select("candidate_id", "embedding"), queries, policy.retrieve_k)
-    rows = hits.drop("hit_rank").join(candidates.drop("embedding"), "candidate_id", "inner")
+    job_vectors = materialize(models.embed(jobs, "jd_text", "embedding", encoder_factory, dim).drop("jd_text"), "job-vectors")
+    hits = top_k_pairs(vectors, valid_queries(job_vectors, dim), policy.retrieve_k)
+    rows = hits.drop("hit_rank").join(survivors, "candidate_id", "inner")
     shortlist = rerank(rows, policy, with_inputs=False).select(*SHORTLIST_OUT)
-    ranked = shortlist.join(current.select("candidate_id", *RECORD_FIELDS), "candidate_id", "inner")
-    ranked = ranked.join(jobs, "query_id", "left").withColumn("jd_text", empty_if_null(F.col("jd_text")))
-    ranked = ranked.withColumn("prompt", prompt(F.col("jd_text"), explanation_context()))
-    explained = models.generate(ranked, "prompt", "explanation", generator_factory, jd_col="jd_text")
+    prompts = _prompts(spark, tables_dir, shortlist.drop("reasoning"))
+    explained = _explained(prompts, generator_factory)
     return explained.select("query_id", "rank", "candidate_id", "score", F.col("explanation").alias("reasoning"))
-
-
-def screen_text() -> Column:
-    from talentsieve.operators.text import embed_text
-
-    return embed_text()

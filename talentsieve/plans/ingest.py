@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentsieve.functions.paths import relative_path
+from talentsieve.session import materialize, scratch_path
 from talentsieve.sources.dumps import read_json_arrays, read_jsonl
 from talentsieve.sources.jobs import job_quarantine, jobs_table, parse_job_files
 from talentsieve.sources.shortlists import csv_records, scan_rows
@@ -40,13 +41,15 @@ def job_description_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
     return job_quarantine(parse_job_files(read_table(spark, tables_dir, "job_files")))
 
 
-def write_jobs(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Write the jobs table and the quarantine under ``out_dir``; returns the jobs table read back."""
-    parsed = parse_job_files(read_table(spark, tables_dir, "job_files")).cache()
-    base = out_dir.rstrip("/")
+def write_jobs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tables ``jobs`` and ``quarantine`` under ``out_dir``; returns the jobs table read back.
+
+    By default ``out_dir`` is a fresh folder under the checkpoint folder.
+    """
+    parsed = materialize(parse_job_files(read_table(spark, tables_dir, "job_files")), "job-documents")
+    base = (out_dir or scratch_path(spark, "jobs")).rstrip("/")
     jobs_table(parsed).write.mode("overwrite").parquet(f"{base}/jobs")
     job_quarantine(parsed).write.mode("overwrite").parquet(f"{base}/quarantine")
-    parsed.unpersist()
     return spark.read.parquet(f"{base}/jobs")
 
 

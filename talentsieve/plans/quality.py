@@ -7,15 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from talentsieve.operators.quality import profile_violations, vector_quality
 from talentsieve.plans.ingest import shortlist_scan
 from talentsieve.policy import DEFAULT_POLICY, Policy
+from talentsieve.session import scratch_path
 from talentsieve.sources.profiles import load_current_profiles
 from talentsieve.sources.tables import read_table
 
 RECORD_FIELDS = ["profile", "career_history", "skills", "signals"]
 
 
-def profile_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every schema violation of every profile export row, and each id repeated on distinct rows."""
-    return profile_violations(read_table(spark, tables_dir, "profiles"))
+def profile_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every schema violation of every profile export row, and each id repeated on distinct rows.
+
+    Writes the table ``violations`` under ``out_dir`` (by default a fresh folder
+    under the checkpoint folder) and returns it read back.
+    """
+    path = (out_dir or scratch_path(spark, "profile-quality")).rstrip("/") + "/violations"
+    profile_violations(read_table(spark, tables_dir, "profiles")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def vector_quality_report(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -39,7 +46,7 @@ def lookup_profiles_for(current: DataFrame, ids: DataFrame) -> DataFrame:
 
 def lookup_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current records of every candidate id named in a submitted shortlist."""
-    return lookup_profiles_for(load_current_profiles(spark, tables_dir), shortlist_scan(spark, tables_dir))
+    return lookup_profiles_for(load_current_profiles(spark, tables_dir, RECORD_FIELDS), shortlist_scan(spark, tables_dir))
 
 
 def _vector_summary_sql(table: str, key: str, dim: int) -> str:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from talentsieve.operators import screening
 from talentsieve.operators.ranking import score_order_warnings
 from talentsieve.plans import explain, shortlist
+from talentsieve.plans.candidates import TEXT_FIELDS
 from talentsieve.policy import DEFAULT_POLICY, Policy
 from talentsieve.session import materialize, scratch_path
 from talentsieve.sources.profiles import current_profiles, load_current_profiles
@@ -35,7 +36,7 @@ def run_screening(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     Returns the survivors read back from ``<out>/survivors``.
     """
     out = _out(spark, out_dir, "screening")
-    screened = materialize(screening.screen(load_current_profiles(spark, tables_dir), policy))
+    screened = materialize(screening.screen(load_current_profiles(spark, tables_dir, TEXT_FIELDS), policy))
     screening.reject_reason_counts(screened).coalesce(1).write.mode("overwrite").parquet(f"{out}/reason_counts")
     screening.screen_summary(screened).coalesce(1).write.mode("overwrite").parquet(f"{out}/summary")
     screened.where(F.col("passed_hard_filters")).write.mode("overwrite").parquet(f"{out}/survivors")

@@ -24,7 +24,7 @@ from talentsieve.operators.ranking import (
 from talentsieve.operators.scoring import lexical_score, with_final_score
 from talentsieve.operators.similarity import top_k_pairs
 from talentsieve.operators.text import template_reasoning
-from talentsieve.plans.candidates import RECORD_FIELDS, load_search_inputs, scored_survivors
+from talentsieve.plans.candidates import RECORD_FIELDS, TEXT_FIELDS, load_search_inputs, scored_survivors
 from talentsieve.policy import DEFAULT_POLICY, Policy
 from talentsieve.sources.profiles import load_current_profiles
 
@@ -84,7 +84,7 @@ def attach_hits(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_P
     from talentsieve.operators.screening import screen
 
     hits = candidate_shortlist_frames(spark, tables_dir, policy)[0]
-    screened = screen(load_current_profiles(spark, tables_dir), policy)
+    screened = screen(load_current_profiles(spark, tables_dir, TEXT_FIELDS), policy)
     return hits.join(screened, "candidate_id", "inner").select(
         "query_id", "candidate_id", "semantic_score", "honeypot_score", "years_of_experience", "text_to_embed"
     )
@@ -147,7 +147,7 @@ def template_reasoning_verdict_query(spark: SparkSession, tables_dir: str, polic
 def attach_profiles(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Shortlist rows joined to the full current profiles."""
     shortlist = candidate_shortlist(spark, tables_dir, policy)
-    current = load_current_profiles(spark, tables_dir).select("candidate_id", *RECORD_FIELDS)
+    current = load_current_profiles(spark, tables_dir, RECORD_FIELDS)
     return shortlist.select("query_id", "rank", "candidate_id").join(current, "candidate_id", "inner").select(
         "query_id", "rank", "candidate_id", *RECORD_FIELDS
     )
@@ -169,6 +169,6 @@ def rerank_survivors(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
 
 def lexical_shortlist(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Model-free shortlist: survivors scored by skill overlap and experience band, re-ranked to 100."""
-    rows = scored_survivors(load_current_profiles(spark, tables_dir), policy)
+    rows = scored_survivors(load_current_profiles(spark, tables_dir, TEXT_FIELDS), policy)
     rows = rows.withColumn("query_id", F.lit("lexical")).withColumn("semantic_score", lexical_score(policy))
     return rerank(rows, policy, with_inputs=False).select(*SHORTLIST_OUT)

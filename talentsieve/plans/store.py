@@ -40,7 +40,7 @@ def vector_store_load(spark: SparkSession, tables_dir: str, store_dir: str | Non
 def vector_store_check(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Faults between the stored profile vectors and the current profiles."""
     vectors = read_table(spark, tables_dir, "profile_vectors")
-    records = load_current_profiles(spark, tables_dir)
+    records = load_current_profiles(spark, tables_dir, [])
     return check_store(vectors, records, policy.vector_dim)
 
 

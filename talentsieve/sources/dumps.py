@@ -6,10 +6,9 @@ task numbers the lines of its own split (rows of a split arrive in file
 order), a small aggregate counts the lines per split, and a running sum over
 a file's splits gives each split's first line number.
 
-Each line is parsed by ``from_json`` against the declared schema with a
-corrupt-record column: a line that does not parse, is not an object, or holds
-a present field of another JSON type is quarantined with its path and line
-number. Unknown fields are ignored, absent or null fields are null and dates
+Each line must be one JSON object of the declared schema: a line that does not
+parse, has text after the object, or holds a present field of another JSON
+type is quarantined with its path and line number. Unknown fields are ignored, absent or null fields are null and dates
 stay text. A leading byte-order mark is ignored; blank lines are skipped.
 
 JSON-array files cannot be split, so each is read whole; an array that does
@@ -19,25 +18,71 @@ whole file.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentsieve.functions.text import strip
-from talentsieve.schema import RECORD_COLUMNS, candidate_schema
+from talentsieve.schema import candidate_schema
 
+BYTE_ORDER_MARK = "^\\x{FEFF}"
 CORRUPT = "_corrupt_record"
-
-
-def _record_schema_with_corrupt() -> T.StructType:
-    schema = candidate_schema()
-    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType(), True)])
-
-
-def _parse_options() -> dict:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRICT = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT,
+    "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
+}
+
+
+def _with_variants(dtype: T.DataType) -> T.DataType:
+    """The type with a variant for each text field. A variant keeps the JSON type, where text would take any."""
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_variants(f.dataType)) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_with_variants(dtype.elementType))
+    return T.VariantType() if isinstance(dtype, T.StringType) else dtype
+
+
+def _has_wrong_text(value: Column, dtype: T.DataType) -> Column:
+    """Whether a text field of a value parsed with variants holds another JSON type."""
+    if isinstance(dtype, T.StructType):
+        return reduce(or_, [_has_wrong_text(value[f.name], f.dataType) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        return F.coalesce(F.exists(value, lambda x: _has_wrong_text(x, dtype.elementType)), F.lit(False))
+    if isinstance(dtype, T.StringType):
+        return ~F.coalesce(F.schema_of_variant(value), F.lit("VOID")).isin("STRING", "VOID")
+    return F.lit(False)
+
+
+def _with_texts(value: Column, dtype: T.DataType) -> Column:
+    """A value parsed with variants, in its declared type."""
+    if isinstance(dtype, T.StructType):
+        return F.when(value.isNotNull(), F.struct(*[_with_texts(value[f.name], f.dataType).alias(f.name) for f in dtype.fields]))
+    if isinstance(dtype, T.ArrayType):
+        return F.transform(value, lambda x: _with_texts(x, dtype.elementType))
+    return value.cast("string") if isinstance(dtype, T.StringType) else value
+
+
+def parse_strictly(rows: DataFrame, text: str, dtype: T.DataType) -> DataFrame:
+    """Add ``parsed`` and ``bad`` for a column that should hold one JSON value of the given type and nothing else.
+
+    Spark's parser ignores what follows a complete value. The text is
+    therefore parsed as the only element of an array with a field after it.
+    """
+    wrapped = F.concat(F.lit('{"value":['), F.col(text), F.lit('],"end":true}'))
+    schema = T.StructType([
+        T.StructField("value", T.ArrayType(_with_variants(dtype))),
+        T.StructField("end", T.BooleanType()),
+        T.StructField(CORRUPT, T.StringType()),
+    ])
+    rows = rows.withColumn("_json", F.from_json(wrapped, schema, STRICT)).withColumn("parsed", F.get("_json.value", F.lit(0)))
+    good = F.col(f"_json.{CORRUPT}").isNull() & F.col("_json.end") & (F.size("_json.value") == 1) & F.col("parsed").isNotNull()
+    bad = ~F.coalesce(good, F.lit(False)) | _has_wrong_text(F.col("parsed"), dtype)
+    return rows.withColumn("bad", bad).drop("_json")
 
 
 def _number_split_lines(batches):
@@ -93,16 +138,11 @@ def parse_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``records`` has ``path, line_no`` and the record columns; ``quarantine`` has
     ``path, line_no, line``. Blank lines go to neither.
     """
-    text = F.regexp_replace(F.col("line"), "^\\x{FEFF}", "")
-    kept = lines.where(strip(text) != "").withColumn("_text", text)
-    parsed = kept.withColumn("r", F.from_json("_text", _record_schema_with_corrupt(), _parse_options()))
-    bad = F.col("r").isNull() | F.col(f"r.{CORRUPT}").isNotNull() | ~F.startswith(strip(F.col("_text")), F.lit("{"))
-    parsed = parsed.withColumn("_bad", bad)
-    records = parsed.where(~F.col("_bad")).select(
-        "path", "line_no", *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS]
-    )
-    quarantine = parsed.where(F.col("_bad")).select("path", "line_no", "line")
-    return records, quarantine
+    schema = candidate_schema()
+    kept = lines.where(strip(F.regexp_replace("line", BYTE_ORDER_MARK, "")) != "")
+    parsed = parse_strictly(kept.withColumn("text", F.regexp_replace("line", BYTE_ORDER_MARK, "")), "text", schema)
+    records = parsed.where("not bad").select("path", "line_no", _with_texts(F.col("parsed"), schema).alias("r"))
+    return records.select("path", "line_no", "r.*"), parsed.where("bad").select("path", "line_no", "line")
 
 
 def read_jsonl(
@@ -128,26 +168,11 @@ def read_json_arrays(
     columns; ``quarantine`` has ``path, reason``. A missing path raises.
     """
     files = _reader(spark, glob).text(paths, wholetext=True).select(
-        F.col("_metadata.file_path").alias("path"), F.regexp_replace("value", "^\\x{FEFF}", "").alias("text")
-    )
-    elements = files.withColumn("arr", F.from_json("text", "array<string>", {"mode": "PERMISSIVE"}))
-    exploded = elements.where(F.col("arr").isNotNull()).select(
-        "path", F.posexplode("arr").alias("pos", "element")
-    )
-    parsed = exploded.withColumn("r", F.from_json("element", _record_schema_with_corrupt(), _parse_options()))
-    bad = (
-        F.col("element").isNull()
-        | F.col("r").isNull()
-        | F.col(f"r.{CORRUPT}").isNotNull()
-        | ~F.startswith(strip(F.col("element")), F.lit("{"))
+        F.col("_metadata.file_path").alias("path"), F.regexp_replace("value", BYTE_ORDER_MARK, "").alias("text")
     )
-    parsed = parsed.withColumn("_bad", bad)
-    bad_files = parsed.groupBy("path").agg(F.bool_or("_bad").alias("any_bad")).where("any_bad")
-    not_array = files.join(elements.where(F.col("arr").isNull()).select("path"), "path", "left_semi")
-    quarantine = not_array.select("path", F.lit("not a JSON array").alias("reason")).unionByName(
-        bad_files.select("path", F.lit("element is not a valid record").alias("reason"))
-    )
-    records = parsed.join(bad_files.select("path"), "path", "left_anti").select(
-        "path", (F.col("pos") + 1).cast("int").alias("position"), *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS]
-    )
-    return records, quarantine
+    schema = T.ArrayType(candidate_schema())
+    parsed = parse_strictly(files, "text", schema)
+    parsed = parsed.withColumn("bad", F.col("bad") | F.coalesce(F.exists("parsed", F.isnull), F.lit(False)))
+    records = parsed.where("not bad").select("path", F.posexplode(_with_texts(F.col("parsed"), schema)).alias("pos", "r"))
+    records = records.select("path", (F.col("pos") + 1).cast("int").alias("position"), "r.*")
+    return records, parsed.where("bad").select("path", F.lit("not one JSON array of valid records").alias("reason"))

@@ -21,13 +21,13 @@ def test_generate_falls_back_per_row(spark):
     rows = [("a", "hello", "job text"), ("b", "boom", "job text"), ("c", "blank", "job text"),
             ("d", "hello", "   "), ("e", None, "job text")]
     df = spark.createDataFrame(rows, "id string, prompt string, jd string").repartition(1)
-    got = {r["id"]: r["out"] for r in models.generate(df, "prompt", "out", Flaky, jd_col="jd").collect()}
+    got = {r["id"]: (r["out"], r["out_status"]) for r in models.generate(df, "prompt", "out", Flaky, jd_col="jd").collect()}
     assert got == {
-        "a": "said hello",
-        "b": models.FAILED_OUTPUT,
-        "c": models.BLANK_OUTPUT,
-        "d": models.NO_JOB_TEXT,
-        "e": "said",
+        "a": ("said hello", "done"),
+        "b": (None, "failed"),
+        "c": (None, "blank"),
+        "d": (None, "no_job_text"),
+        "e": ("said", "done"),
     }
 
 
