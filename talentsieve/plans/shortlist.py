@@ -168,7 +168,13 @@ def rerank_survivors(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
 
 
 def lexical_shortlist(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Model-free shortlist: survivors scored by skill overlap and experience band, re-ranked to 100."""
+    """Model-free shortlist: survivors scored by skill overlap and experience band, re-ranked to 100.
+
+    The best are found by id and score alone, so that no records but theirs
+    reach the task that numbers them.
+    """
     rows = scored_survivors(load_current_profiles(spark, tables_dir, TEXT_FIELDS), policy)
     rows = rows.withColumn("query_id", F.lit("lexical")).withColumn("semantic_score", lexical_score(policy))
+    best = ranked_top(with_final_score(rows).select("query_id", "candidate_id", "final_score"), policy)
+    rows = rows.join(F.broadcast(best.select("candidate_id")), "candidate_id", "left_semi")
     return rerank(rows, policy, with_inputs=False).select(*SHORTLIST_OUT)
