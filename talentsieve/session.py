@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 # Settings the jobs rely on: UTC date arithmetic, adaptive execution (runtime
-# broadcast of small join sides, partition coalescing and skew splitting) and
-# Arrow batches for the few Python steps.
+# broadcast of small join sides, partition coalescing and skew splitting),
+# Arrow batches for the few Python steps, and streaming state on disk rather than
+# in the heap, as it holds a record for each candidate.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +26,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
