@@ -157,8 +157,14 @@ def near_fingerprints(prints: DataFrame, distance: int, most: int = GROUP_ROWS,
     root with itself included. Two fingerprints in reach of each other always
     share a root, and a group of n gives n rows, not n * n.
     """
-    dealt = split_large_groups(deal_by_blocks(prints.select("print", "member"), distance), ["pair", "bits"], "member", most, one_in)
-    keys = ["pair", "bits", "cell"]
+    return near_in_groups(deal_by_blocks(prints.select("print", "member"), distance), ["pair", "bits"], distance, most, one_in)
+
+
+def near_in_groups(dealt: DataFrame, keys: list[str], distance: int, most: int = GROUP_ROWS, one_in: int = 32) -> DataFrame:
+    """The links of ``near_fingerprints`` between fingerprints that are dealt to groups by ``keys`` in any other way."""
+    kind = dict(dealt.dtypes)["member"]
+    dealt = split_large_groups(dealt, keys, "member", most, one_in)
+    keys = [*keys, "cell"]
 
     def search(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, edges in whole_groups(frames, keys):
@@ -172,5 +178,4 @@ def near_fingerprints(prints: DataFrame, distance: int, most: int = GROUP_ROWS,
             rows = np.union1d(np.flatnonzero(moved), labels[moved])
             yield pd.DataFrame({"root": member[labels[rows]], "member": member[rows]})
 
-    kind = dict(prints.dtypes)["member"]
     return dealt.repartition(*keys).sortWithinPartitions(*keys, "print").mapInPandas(search, f"root {kind}, member {kind}").distinct()
