@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ PIECES_AT_ONCE = 2048
 #: How byte-level BPE vocabularies cut a text before they merge bytes, and their one special token.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = "<|endoftext|>"
+#: White space that is too long for the pattern, which goes back over it and runs out of room near a million characters.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}+")
 
 
 @lru_cache(maxsize=2)
@@ -36,6 +39,17 @@ def tokenizer(vocabulary: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
 
 
+def encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a text. Long white space is cut off where the pattern would cut it: before its last character if text follows."""
+    parts, start = [], 0
+    for space in LONG_SPACE.finditer(text):
+        end = space.end() - (space.end() < len(text) and not text.startswith(SPECIAL, space.end()))
+        parts.append(encoding.encode_to_numpy(text[start:space.start()], allowed_special="all"))
+        parts.append(np.array(encoding._encode_single_piece(text[space.start():end]), dtype=np.uint32))
+        start = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[start:], allowed_special="all")])
+
+
 def differencing(lengths: np.ndarray, windows: int) -> np.ndarray:
     """Divide pieces among ``windows`` windows of nearly equal total length; returns each piece's window.
 
@@ -114,7 +128,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = SEQUEN
             kinds = [batch.schema.field(0).type, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 doc_id = doc_id.as_py()
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_TOKEN).astype("<u4")
+                ids = np.append(encode(encoding, text.as_py() or ""), END_TOKEN).astype("<u4")
                 full = len(ids) - len(ids) % capacity
                 for start in range(0, full, capacity):
                     whole.append((doc_id, start, capacity, ids[start:start + capacity].tobytes(), len(ids), sequence, 0))

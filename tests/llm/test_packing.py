@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from talentsieve.llm.packing import default_vocabulary, differencing, fill_windows, pack_documents, tokenizer
+from talentsieve.llm.packing import default_vocabulary, differencing, encode, fill_windows, pack_documents, tokenizer
 
 
 def test_ids_equal_those_of_the_tokenizers_file():
@@ -50,3 +50,12 @@ def test_differencing_balances_and_windows_stay_nearly_full():
     assert windows.max() <= 1024 and windows.sum() == lengths.sum()
     assert len(windows) * 1024 < 1.01 * lengths.sum() + 1024
     assert fill_windows(np.array([5]), 1024).tolist() == [0]
+
+
+def test_long_white_space_has_the_ids_of_the_pattern():
+    encoding = tokenizer(default_vocabulary())
+    for space in (" " * 150_000, " \n\t\u3000" * 40_000, "\n" * 120_000):
+        for text in (f"one{space}two", f"{space}two  three{space}", f"a{space}<|endoftext|>{space}.", space):
+            assert encode(encoding, text).tolist() == encoding.encode(text, allowed_special="all")
+    ids = encode(encoding, "one" + " " * 2_000_000 + "two")
+    assert encoding.decode(ids.tolist()) == "one" + " " * 2_000_000 + "two"
