@@ -14,7 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentsieve.llm.tables import broadcast_if_small
@@ -40,14 +40,14 @@ def deal_by_blocks(prints: DataFrame, distance: int) -> DataFrame:
     return prints.select("*", F.explode(F.array(*keys)).alias("key")).select(*prints.columns, "key.pair", "key.bits")
 
 
-def split_large_groups(rows: DataFrame, keys: list[str], member: str, most: int = GROUP_ROWS, one_in: int = 32) -> DataFrame:
+def split_large_groups(rows: DataFrame, keys: list[str], member: str, most: int = GROUP_ROWS, one_in: int = 32, weight: Column | None = None) -> DataFrame:
     """Add ``cell``, so that no (keys, cell) has many more than ``2 * most`` rows and any two rows of a group share a cell.
 
-    Which groups are large is estimated from one row in ``one_in``; that decides
+    With ``weight``, rows count as much as that column says. Which groups are large is estimated from one row in ``one_in``; that decides
     only how a group is split, not what is compared.
     """
     seen = rows.where(F.pmod(F.xxhash64(member), F.lit(one_in)) == 0) if one_in > 1 else rows
-    large = seen.groupBy(*keys).agg((F.count("*") * one_in).alias("size")).where(F.col("size") > most)
+    large = seen.groupBy(*keys).agg((F.sum(F.lit(1) if weight is None else weight) * one_in).alias("size")).where(F.col("size") > most)
     large = materialize(large.select(*keys, F.ceil(F.col("size") / most).cast("int").alias("parts")), "large-groups")
     if large.isEmpty():
         return rows.withColumn("cell", F.lit(0).cast("long"))
