@@ -161,6 +161,12 @@ def first_reason(policy: Policy = DEFAULT_POLICY) -> Column:
     return expr.otherwise(F.lit(""))
 
 
+def sole_reason(policy: Policy = DEFAULT_POLICY) -> Column:
+    """Code of the only rule that holds, '' when none does, null when several do."""
+    fired = F.array_compact(F.array(*[F.when(pred, F.lit(reason)) for reason, pred in rules(policy)]))
+    return F.when(F.size(fired) == 0, F.lit("")).when(F.size(fired) == 1, F.get(fired, F.lit(0)))
+
+
 def flag(profiles: DataFrame, rule: Column, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """``(candidate_id, rejected)`` for one rule."""
     return with_features(profiles, policy).select("candidate_id", F.coalesce(rule, F.lit(False)).alias("rejected"))

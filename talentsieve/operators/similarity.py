@@ -21,6 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ from talentsieve.session import materialize, scratch_path
 # Largest number of query vectors broadcast to every task at once (64 wide:
 # 2,048 x 64 doubles is 1 MiB). Larger query sets are split into blocks.
 MAX_QUERY_BLOCK = 2048
+# Pairs that leave a task in one batch.
+PAIRS_AT_ONCE = 65_536
 
 
 def unique_valid_vectors(vectors: DataFrame, dim: int, key: str = "candidate_id") -> DataFrame:
@@ -105,17 +108,27 @@ def _final_scores(sem: np.ndarray, batch: pa.RecordBatch, places: int = 6) -> np
 RANK_COLUMNS = ["gate", "availability", "engagement", "fit", "honeypot_penalty"]
 
 
-def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool, places: int = 6) -> DataFrame:
-    """Per-task top k of every query in the broadcast block ``shared`` = (ids, matrix)."""
-    cols = ["candidate_id", "embedding"] + (RANK_COLUMNS if by_final else [])
-    out_schema = "query_id string, candidate_id string, semantic_score double, _key double"
+def _by_group(batches, group: str | None):
+    """Each batch with its group, '' if the rows have none; batches of several groups are taken apart."""
+    for batch in batches:
+        if batch.num_rows and group is None:
+            yield "", batch
+        elif batch.num_rows:
+            values = batch.column(group)
+            for value in pc.unique(values).to_pylist():
+                yield value, batch.filter(pc.equal(values, value))
+
+
+def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool, places: int = 6, group: str | None = None) -> DataFrame:
+    """Per-task top k of every query in the broadcast block ``shared`` = (ids, matrix), for each group of candidates."""
+    cols = _search_columns(by_final, group)
+    out_schema = "query_id string, candidate_id string, semantic_score double, _key double, _group string"
 
     def per_partition(batches):
         qids, qmat = shared.value
-        best = None
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        kept: dict = {}
+        for value, batch in _by_group(batches, group):
+            best = kept.get(value)
             ids = np.asarray(batch.column("candidate_id").to_pylist(), dtype=object)
             flat = batch.column("embedding").values.to_numpy(zero_copy_only=False)
             xmat = flat.astype(np.float64).reshape(batch.num_rows, dim)
@@ -131,25 +144,28 @@ def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool,
                 merged = tuple(np.concatenate([a, b], axis=1) for a, b in zip(best, found))
                 idx = _topk_indices(merged[0], merged[2], k)
                 found = tuple(np.take_along_axis(a, idx, 1) for a in merged)
-            best = found
-        if best is None:
-            return
-        key, sem, ids = best
-        width = key.shape[1]
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.repeat(np.asarray(qids, dtype=object), width).tolist(), pa.string()),
-                pa.array(ids.reshape(-1).tolist(), pa.string()),
-                pa.array(sem.reshape(-1), pa.float64()),
-                pa.array(key.reshape(-1), pa.float64()),
-            ],
-            names=["query_id", "candidate_id", "semantic_score", "_key"],
-        )
+            kept[value] = found
+        for value, (key, sem, ids) in kept.items():
+            width = key.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.repeat(np.asarray(qids, dtype=object), width).tolist(), pa.string()),
+                    pa.array(ids.reshape(-1).tolist(), pa.string()),
+                    pa.array(sem.reshape(-1), pa.float64()),
+                    pa.array(key.reshape(-1), pa.float64()),
+                    pa.array([value] * key.size, pa.string()),
+                ],
+                names=["query_id", "candidate_id", "semantic_score", "_key", "_group"],
+            )
 
     return candidates.select(*cols).mapInArrow(per_partition, out_schema)
 
 
-def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool, places: int = 6) -> DataFrame:
+def _search_columns(by_final: bool, group: str | None) -> list[str]:
+    return ["candidate_id", "embedding", *(RANK_COLUMNS if by_final else []), *([group] if group else [])]
+
+
+def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool, places: int = 6, group: str | None = None) -> DataFrame:
     """Top k per query for a query set larger than one block.
 
     The candidates are checkpointed once, so the blocks rescan that table
@@ -159,12 +175,11 @@ def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool, place
     are.
     """
     spark = candidates.sparkSession
-    cols = ["candidate_id", "embedding"] + (RANK_COLUMNS if by_final else [])
-    stored = materialize(candidates.select(*cols))
+    stored = materialize(candidates.select(*_search_columns(by_final, group)))
     out = scratch_path(spark, "topk-blocks")
     for i, (ids, mat) in enumerate(blocks):
         shared = spark.sparkContext.broadcast((ids, mat))
-        _block_topk(stored, shared, mat.shape[1], k, by_final, places).write.mode("overwrite").parquet(f"{out}/block={i}")
+        _block_topk(stored, shared, mat.shape[1], k, by_final, places, group).write.mode("overwrite").parquet(f"{out}/block={i}")
         shared.destroy()
     return spark.read.parquet(out).drop("block")
 
@@ -194,6 +209,7 @@ def top_k_pairs(
     by_final: bool = False,
     max_block: int = MAX_QUERY_BLOCK,
     final_places: int = 6,
+    group: str | None = None,
 ) -> DataFrame:
     """Per query, the k candidates of highest score, ties by candidate id; numbered ``hit_rank``.
 
@@ -202,38 +218,42 @@ def top_k_pairs(
     the inner product, or with ``by_final`` the final score computed from the
     inner product and the candidate's ``gate`` and multiplier columns, rounded to
     ``final_places`` (4 ranks on the published score).
-    Returns ``query_id, hit_rank, candidate_id, semantic_score``.
+    With ``group``, a text column of the candidates without nulls, every group has
+    its own k best in the same search.
+    Returns ``query_id, hit_rank, candidate_id, semantic_score``, and the group column if there is one.
     """
     spark = candidates.sparkSession
+    extra = [F.col("_group").alias(group)] if group else []
     blocks = _query_blocks(queries.select("query_id", "embedding"), max_block)
     first = next(blocks, None)
     if first is None:
         return spark.createDataFrame(
-            [], "query_id string, hit_rank int, candidate_id string, semantic_score double"
-        )
+            [], "query_id string, hit_rank int, candidate_id string, semantic_score double, _group string"
+        ).select("query_id", "hit_rank", "candidate_id", "semantic_score", *extra)
     second = next(blocks, None)
     if second is None:
         ids, mat = first
         local = _block_topk(
-            candidates, spark.sparkContext.broadcast((ids, mat)), mat.shape[1], k, by_final, final_places
+            candidates, spark.sparkContext.broadcast((ids, mat)), mat.shape[1], k, by_final, final_places, group
         )
     else:
-        local = _blockwise_topk(candidates, itertools.chain([first, second], blocks), k, by_final, final_places)
-    w = Window.partitionBy("query_id").orderBy(F.desc("_key"), F.asc("candidate_id"))
+        local = _blockwise_topk(candidates, itertools.chain([first, second], blocks), k, by_final, final_places, group)
+    w = Window.partitionBy("query_id", "_group").orderBy(F.desc("_key"), F.asc("candidate_id"))
     ranked = local.withColumn("hit_rank", F.row_number().over(w)).where(F.col("hit_rank") <= k)
-    return ranked.select("query_id", "hit_rank", "candidate_id", "semantic_score")
+    return ranked.select("query_id", "hit_rank", "candidate_id", "semantic_score", *extra)
 
 
 def all_pair_scores(candidates: DataFrame, queries: DataFrame, max_block: int = MAX_QUERY_BLOCK) -> DataFrame:
-    """The inner product of every (query, candidate) pair: ``query_id, candidate_id, semantic_score``.
+    """Both scores of every (query, candidate) pair: ``query_id, candidate_id, semantic_score, final_score``.
 
     Its output has one row per pair, so it grows with queries x candidates; the
     shortlist plans use :func:`top_k_pairs` instead, which never ships more than
     k rows per query from a task. Query vectors are broadcast in bounded blocks
-    as there.
+    as there. The final score is worked out beside the inner product, so no pair
+    is joined with its candidate, and pairs leave a task some at a time.
     """
     spark = candidates.sparkSession
-    out_schema = "query_id string, candidate_id string, semantic_score double"
+    out_schema = "query_id string, candidate_id string, semantic_score double, final_score double"
     parts = []
     for block_ids, block_vecs in _query_blocks(queries.select("query_id", "embedding"), max_block):
         shared = spark.sparkContext.broadcast((block_ids, block_vecs))
@@ -245,18 +265,22 @@ def all_pair_scores(candidates: DataFrame, queries: DataFrame, max_block: int =
                 if batch.num_rows == 0:
                     continue
                 ids = batch.column("candidate_id").to_pylist()
-                flat = batch.column("embedding").values.to_numpy(zero_copy_only=False)
-                sem = _dot_sequential(qmat, flat.astype(np.float64).reshape(batch.num_rows, dim))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(np.asarray(qids, dtype=object), len(ids)).tolist(), pa.string()),
-                        pa.array(ids * len(qids), pa.string()),
-                        pa.array(sem.reshape(-1), pa.float64()),
-                    ],
-                    names=["query_id", "candidate_id", "semantic_score"],
-                )
-
-        parts.append(candidates.select("candidate_id", "embedding").mapInArrow(per_partition, out_schema))
+                flat = batch.column("embedding").values.to_numpy(zero_copy_only=False).astype(np.float64)
+                step = max(1, PAIRS_AT_ONCE // len(ids))
+                for start in range(0, len(qids), step):
+                    some = qids[start:start + step]
+                    sem = _dot_sequential(qmat[start:start + step], flat.reshape(batch.num_rows, dim))
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.repeat(np.asarray(some, dtype=object), len(ids)).tolist(), pa.string()),
+                            pa.array(ids * len(some), pa.string()),
+                            pa.array(sem.reshape(-1), pa.float64()),
+                            pa.array(_final_scores(sem, batch).reshape(-1), pa.float64()),
+                        ],
+                        names=["query_id", "candidate_id", "semantic_score", "final_score"],
+                    )
+
+        parts.append(candidates.select(*_search_columns(True, None)).mapInArrow(per_partition, out_schema))
     if not parts:
         return spark.createDataFrame([], out_schema)
     out = parts[0]

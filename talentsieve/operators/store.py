@@ -8,10 +8,13 @@ tables agree before returning anything.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentsieve.functions.vectors import valid_vector
+from talentsieve.operators.models import Encoder, embed
 from talentsieve.operators.similarity import top_k_pairs, valid_queries
 from talentsieve.operators.text import retrieval_document
 from talentsieve.schema import RECORD_COLUMNS
@@ -87,6 +90,44 @@ def write_store(current: DataFrame, vectors: DataFrame, out_dir: str, dim: int)
     return spark.read.parquet(f"{base}/{REJECTS}")
 
 
+def write_encoded_store(current: DataFrame, store_dir: str, encoder_factory: Callable[[], Encoder] | None = None) -> None:
+    """Write a store of all current profiles whose vectors an encoder makes from their documents."""
+    refresh_store(current, None, store_dir, encoder_factory)
+
+
+def refresh_store(current: DataFrame, old_dir: str | None, new_dir: str, encoder_factory: Callable[[], Encoder] | None = None) -> DataFrame:
+    """Write a new version of an encoded store, with the records of ``current`` and vectors made only where needed.
+
+    A document that is unchanged in every character keeps its stored vector; new
+    and changed ones are encoded. Records are always replaced, as signals change
+    without the document. The old version isn't touched, so a run that fails can
+    start again. Raises if the written tables don't hold the same ids. Returns
+    ``candidate_id``, ``action`` (new, changed or unchanged), ``document`` and
+    ``embedding``, read back.
+    """
+    spark = current.sparkSession
+    rows = materialize(current.withColumn("document", retrieval_document()), "store-rows")
+    documents = rows.select("candidate_id", "document")
+    if old_dir is None:
+        stored = spark.createDataFrame([], "candidate_id string, old_document string, embedding array<float>")
+    else:
+        stored = spark.read.parquet(f"{old_dir.rstrip('/')}/{VECTORS}").select("candidate_id", F.col("document").alias("old_document"), "embedding")
+    action = F.when(F.col("old_document").isNull(), "new").when(F.col("old_document") != F.col("document"), "changed").otherwise("unchanged")
+    compared = materialize(documents.join(stored, "candidate_id", "left").withColumn("action", action).drop("old_document"), "store-changes")
+    encoded = embed(compared.where("action <> 'unchanged'").drop("embedding"), "document", encoder_factory=encoder_factory)
+    columns = ["candidate_id", "action", "document", "embedding"]
+    base = new_dir.rstrip("/")
+    vectors = compared.where("action = 'unchanged'").select(*columns).unionByName(encoded.select(*columns))
+    vectors.write.parquet(f"{base}/{VECTORS}")
+    rows.select(*[c for c in RECORD_COLUMNS if c in rows.columns]).write.parquet(f"{base}/{RECORDS}")
+    written, records = spark.read.parquet(f"{base}/{VECTORS}"), spark.read.parquet(f"{base}/{RECORDS}")
+    sides = [side.groupBy("candidate_id").agg(F.count("*").alias(name)) for name, side in (("vectors", written), ("records", records))]
+    unlike = sides[0].join(sides[1], "candidate_id", "full_outer").where("vectors is distinct from 1 or records is distinct from 1")
+    if not unlike.isEmpty():
+        raise RuntimeError(f"the tables of the vector store at {base} hold different ids")
+    return written.select(*columns)
+
+
 def load_store(spark: SparkSession, store_dir: str, dim: int) -> DataFrame:
     """Stored vectors joined with their records; raises if the store is inconsistent."""
     base = store_dir.rstrip("/")

@@ -98,9 +98,7 @@ def final_scores(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_
     from talentsieve.operators.similarity import all_pair_scores
 
     candidates, queries = load_search_inputs(spark, tables_dir, policy)
-    pairs = all_pair_scores(candidates, queries)
-    rows = pairs.join(candidates.drop("embedding"), "candidate_id", "inner")
-    return with_final_score(rows).select("query_id", "candidate_id", "semantic_score", "final_score")
+    return all_pair_scores(candidates, queries)
 
 
 def top_candidates(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -193,6 +193,8 @@ class Policy:
     # published neighbours are always in id order (the ranking shifts only among such ties).
     rank_on_published_score: bool = False
     vector_dim: int = 64
+    # Least cosine of two vectors whose profiles count as near copies.
+    clone_cosine: float = 0.98
 
     # Explanation tiers: ranks up to strong_tier are strong, up to moderate_tier moderate.
     strong_tier: int = 20
