@@ -21,8 +21,8 @@ LONGEST, LEAST, ABSORBED = 3, 10, 50
 TOP = 2_000
 #: Ids on a side of a tile, and occurrences from which a tile is counted by direct address.
 SIDE, DENSE = 512, 1 << 14
-#: Words counted at once.
-WORDS_AT_ONCE = 1 << 21
+#: Words counted at once, and phrases sent to Spark at once.
+WORDS_AT_ONCE, PHRASES_AT_ONCE = 1 << 19, 1 << 15
 #: Bits of the filter that tells rare phrases; more phrases than it can tell apart only make it let more through.
 FILTER_BITS, BITMAP_BITS = 1 << 26, 32_768
 #: Upper case to lower case, and everything that ends a piece to a byte that UTF-8 never uses.
@@ -145,8 +145,10 @@ def count_phrases(documents: DataFrame, length: int, filters: list) -> DataFrame
                     return (bits[at >> 3] >> (at & 7) & 1).astype(bool)
 
                 names, times = phrases_of(words, length, known)
-                langs = pa.array([lang], pa.binary()).cast(pa.string()).take(pa.array(np.zeros(len(names), np.int64)))
-                yield pa.RecordBatch.from_arrays([langs, names, pa.array(times, pa.int64())], names=["lang", "phrase", "n"])
+                langs = pa.array([lang.decode()] * PHRASES_AT_ONCE)
+                for start in range(0, len(names), PHRASES_AT_ONCE):
+                    part = names.slice(start, PHRASES_AT_ONCE)
+                    yield pa.RecordBatch.from_arrays([langs[:len(part)], part, pa.array(times[start:start + PHRASES_AT_ONCE], pa.int64())], names=["lang", "phrase", "n"])
 
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")), text_of("text"))
     return texts.mapInArrow(counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))

@@ -11,9 +11,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentsieve.llm.components import connected_components
 from talentsieve.llm.hamming import near_fingerprints
 from talentsieve.llm.tables import broadcast_if_small, read_table
+from talentsieve.operators.groups import connected_components
 from talentsieve.session import materialize
 
 #: Words in a shingle, most differing bits of a link, and the seed of the shingle hash (that of Spark's xxhash64).

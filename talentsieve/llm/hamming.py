@@ -14,15 +14,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentsieve.llm.tables import broadcast_if_small
-from talentsieve.session import materialize
+from talentsieve.operators.groups import GROUP_ROWS, join_labels, split_large_groups, whole_groups
 
 BITS = 64
-#: Most rows of a group that one task searches at once; larger groups are dealt into cells.
-GROUP_ROWS = 20_000
 #: Node pairs and fingerprint pairs held in memory at once.
 PAIRS_AT_ONCE = 1 << 20
 
@@ -40,49 +37,6 @@ def deal_by_blocks(prints: DataFrame, distance: int) -> DataFrame:
     return prints.select("*", F.explode(F.array(*keys)).alias("key")).select(*prints.columns, "key.pair", "key.bits")
 
 
-def split_large_groups(rows: DataFrame, keys: list[str], member: str, most: int = GROUP_ROWS, one_in: int = 32, weight: Column | None = None) -> DataFrame:
-    """Add ``cell``, so that no (keys, cell) has many more than ``2 * most`` rows and any two rows of a group share a cell.
-
-    With ``weight``, rows count as much as that column says. Which groups are large is estimated from one row in ``one_in``; that decides
-    only how a group is split, not what is compared.
-    """
-    seen = rows.where(F.pmod(F.xxhash64(member), F.lit(one_in)) == 0) if one_in > 1 else rows
-    large = seen.groupBy(*keys).agg((F.sum(F.lit(1) if weight is None else weight) * one_in).alias("size")).where(F.col("size") > most)
-    large = materialize(large.select(*keys, F.ceil(F.col("size") / most).cast("int").alias("parts")), "large-groups")
-    if large.isEmpty():
-        return rows.withColumn("cell", F.lit(0).cast("long"))
-    own = F.pmod(F.xxhash64(F.lit(7), F.col(member)), F.col("parts"))
-    meet = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other))
-    cells = F.when(F.col("parts").isNull(), F.array(F.lit(0).cast("long"))).otherwise(meet)
-    return rows.join(broadcast_if_small(large), keys, "left").select(*rows.columns, F.explode(cells).alias("cell"))
-
-
-def whole_groups(frames: Iterator[pd.DataFrame], keys: list[str], at_least: int = 50_000) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Re-cut frames that are sorted by ``keys`` between groups; yields each with the positions where its groups begin and end."""
-    held: list[pd.DataFrame] = []
-    for frame in frames:
-        held.append(frame)
-        if sum(map(len, held)) < at_least:
-            continue
-        whole = pd.concat(held, ignore_index=True)
-        edges = _edges(whole, keys)
-        if len(edges) > 2:
-            yield whole.iloc[: edges[-2]], edges[:-1]
-        held = [whole.iloc[edges[-2]:]]
-    if held and sum(map(len, held)):
-        whole = pd.concat(held, ignore_index=True)
-        yield whole, _edges(whole, keys)
-
-
-def _edges(frame: pd.DataFrame, keys: list[str]) -> np.ndarray:
-    new = np.zeros(len(frame), dtype=bool)
-    new[0] = True
-    for key in keys:
-        values = frame[key].to_numpy()
-        new[1:] |= values[1:] != values[:-1]
-    return np.append(np.flatnonzero(new), len(frame))
-
-
 def close_pairs(prints: np.ndarray, edges: np.ndarray, distance: int, leaf: int = 64) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions (i, j), i < j, of the fingerprints of one group that differ in at most ``distance`` bits.
 
@@ -136,19 +90,6 @@ def _all_pairs(nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield a[now][of] + at // wide, c[now][of] + at % wide
 
 
-def join_labels(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
-    """Join the sets of i and j; ``labels`` holds the first position of each position's set."""
-    while True:
-        x, y = labels[i], labels[j]
-        apart = x != y
-        if not apart.any():
-            return
-        i, j, x, y = i[apart], j[apart], x[apart], y[apart]
-        np.minimum.at(labels, np.maximum(x, y), np.minimum(x, y))
-        while (labels != (up := labels[labels])).any():
-            labels[:] = up
-
-
 def near_fingerprints(prints: DataFrame, distance: int, most: int = GROUP_ROWS, one_in: int = 32) -> DataFrame:
     """Link fingerprints that differ in at most ``distance`` bits, by way of one member of each group.
 

@@ -12,9 +12,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from talentsieve.llm.components import connected_components
-from talentsieve.llm.hamming import split_large_groups, whole_groups
 from talentsieve.llm.tables import read_table, text_of
+from talentsieve.operators.groups import connected_components, split_large_groups, whole_groups
 from talentsieve.session import materialize
 
 #: Words in a shingle, and least similarity of a link in hundredths of the union.

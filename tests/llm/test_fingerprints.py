@@ -8,9 +8,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from talentsieve.llm.components import connected_components
 from talentsieve.llm.fingerprints import drop_near_duplicates, near_duplicates, simhash
 from talentsieve.llm.hamming import close_pairs, near_fingerprints
+from talentsieve.operators.groups import connected_components
 
 
 def plain_fingerprint(text, width=3):
