@@ -54,7 +54,7 @@ def valid_queries(queries: DataFrame, dim: int) -> DataFrame:
     return queries.where(valid_vector(F.col("embedding"), dim)).select("query_id", "embedding")
 
 
-def _topk_indices(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+def topk_indices(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     """Per row, the column positions of the k best (score descending, id ascending).
 
     ``scores`` is (q, w); ``ids`` is (w,) when shared by every row, else (q, w).
@@ -134,7 +134,7 @@ def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool,
             xmat = flat.astype(np.float64).reshape(batch.num_rows, dim)
             sem = _dot_sequential(qmat, xmat)
             key = _final_scores(sem, batch, places) if by_final else sem
-            idx = _topk_indices(key, ids, k)
+            idx = topk_indices(key, ids, k)
             found = (
                 np.take_along_axis(key, idx, 1),
                 np.take_along_axis(sem, idx, 1),
@@ -142,7 +142,7 @@ def _block_topk(candidates: DataFrame, shared, dim: int, k: int, by_final: bool,
             )
             if best is not None:
                 merged = tuple(np.concatenate([a, b], axis=1) for a, b in zip(best, found))
-                idx = _topk_indices(merged[0], merged[2], k)
+                idx = topk_indices(merged[0], merged[2], k)
                 found = tuple(np.take_along_axis(a, idx, 1) for a in merged)
             kept[value] = found
         for value, (key, sem, ids) in kept.items():
