@@ -71,7 +71,9 @@ def parse_strictly(rows: DataFrame, text: str, dtype: T.DataType) -> DataFrame:
     """Add ``parsed`` and ``bad`` for a column that should hold one JSON value of the given type and nothing else.
 
     Spark's parser ignores what follows a complete value. The text is
-    therefore parsed as the only element of an array with a field after it.
+    therefore parsed as the only element of an array with a field after it. A
+    text that closes the array itself can't also stand as a field of an object,
+    so it has to pass there too.
     """
     wrapped = F.concat(F.lit('{"value":['), F.col(text), F.lit('],"end":true}'))
     schema = T.StructType([
@@ -79,10 +81,14 @@ def parse_strictly(rows: DataFrame, text: str, dtype: T.DataType) -> DataFrame:
         T.StructField("end", T.BooleanType()),
         T.StructField(CORRUPT, T.StringType()),
     ])
+    as_field = F.concat(F.lit('{"value":{"value":'), F.col(text), F.lit('},"end":true}'))
+    skimmed = F.from_json(as_field, f"value struct<other boolean>, end boolean, {CORRUPT} string", STRICT)
     rows = rows.withColumn("_json", F.from_json(wrapped, schema, STRICT)).withColumn("parsed", F.get("_json.value", F.lit(0)))
+    rows = rows.withColumn("_skimmed", skimmed)
     good = F.col(f"_json.{CORRUPT}").isNull() & F.col("_json.end") & (F.size("_json.value") == 1) & F.col("parsed").isNotNull()
+    good &= F.col("_skimmed.end") & F.col(f"_skimmed.{CORRUPT}").isNull()
     bad = ~F.coalesce(good, F.lit(False)) | _has_wrong_text(F.col("parsed"), dtype)
-    return rows.withColumn("bad", bad).drop("_json")
+    return rows.withColumn("bad", bad).drop("_json", "_skimmed")
 
 
 def _number_split_lines(batches):

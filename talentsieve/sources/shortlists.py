@@ -125,9 +125,10 @@ def float_value(text: F.Column) -> F.Column:
     return F.when(text.rlike(FLOAT_LITERAL), F.coalesce(special, numeric))
 
 
-def scan_rows(records: DataFrame) -> DataFrame:
+def scan_rows(records: DataFrame, trim: bool = True) -> DataFrame:
     """Typed shortlist rows from CSV records: four-cell, non-blank data rows only.
 
+    Ids lose white space at both ends unless ``trim`` is off.
     ``rank`` and ``score`` are null unless the trimmed text is a plain number.
     """
     rows = data_rows(records).where(F.col("width") == 4)
@@ -138,7 +139,7 @@ def scan_rows(records: DataFrame) -> DataFrame:
     return rows.select(
         "path",
         "line_num",
-        F.col("id").alias("candidate_id"),
+        (F.col("id") if trim else F.get("cells", F.lit(0))).alias("candidate_id"),
         rank.alias("rank"),
         score.alias("score"),
         "reasoning",
@@ -229,7 +230,7 @@ def read_written_shortlists(spark: SparkSession, out_dir: str) -> DataFrame:
         .load(out_dir)
         .select("path", "content")
     )
-    rows = scan_rows(csv_records(files))
+    rows = scan_rows(csv_records(files), trim=False)
     escaped = F.regexp_extract(F.col("path"), r"query_id=([^/]*)/", 1)
     job = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return rows.select(job.alias("query_id"), "rank", "candidate_id", "score", "reasoning")

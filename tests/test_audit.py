@@ -103,3 +103,13 @@ def test_scan_reads_quoted_multiline_cells(spark):
         (3, "CAND_0000002", 2, 0.984, 'says "hi"\nand more'),
         (5, "CAND_0000003", 3, 0.976, "reason 3, with comma"),
     ]
+
+
+def test_ranks_beyond_a_long_are_ordered(spark):
+    """Made-up rows whose ranks have up to 25 digits; the score rises where the greatest rank follows."""
+    ranks = ["-" + "9" * 22, "-12", "-5", "0", "7", "10", "9" * 19, "1" + "0" * 24]
+    rows = [(f"CAND_{k:07d}", rank, f"{0.9 - k / 100:.2f}", "") for k, rank in enumerate(ranks)]
+    rows[-1] = (*rows[-1][:2], "0.99", "")
+    df = spark.createDataFrame([("a.csv", render(rows[::-1])), ("b.csv", render(rows[:-1]))], "path string, content binary")
+    found = audit.order_checks(csv_records(df)).collect()
+    assert [(r["path"], r["rule"], r["row_num"]) for r in found] == [("a.csv", "score_rises", 2)]
