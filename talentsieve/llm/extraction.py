@@ -27,6 +27,9 @@ BOILERPLATE_NAMES = re.compile(
     r"(?<![a-z])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo|promoted|related|replies|search|share|sharing|sidebar|signup|social|sponsored|sponsor|subscribe|toolbar|widget)(?![a-z])", re.I)
 ARTICLE_NAMES = re.compile(r"(?<![a-z])(article|articlebody|content|entry|main|post|story)(?![a-z])", re.I)
 HIDDEN_PART = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)", re.I | re.S)
+#: Names that tell of a state of the page around an element, not of what is in it.
+STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without|is)[-_]\S+|\S+[-_](?:open|closed|enabled|disabled|fixed|sticky))(?!\S)", re.I)
+REGION = re.compile(r"<(/?)(article|main|form)\b", re.I)
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<[!?/][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Costs of parting neighbouring blocks and blocks of one container.
@@ -40,6 +43,21 @@ class Block(NamedTuple):
     score: float  # of the nearest telling containers; above 0 for an article's
 
 
+def page_regions(html: str) -> tuple[int, set[int]]:
+    """Where the largest article begins if it holds over a quarter of the page (else -1), and where forms begin that hold over half of it."""
+    opened: dict[str, list[int]] = {"article": [], "main": [], "form": []}
+    found = []
+    for tag in REGION.finditer(html):
+        starts = opened[tag[2].lower()]
+        if not tag[1]:
+            starts.append(tag.start())
+        elif starts:
+            found.append((tag[2].lower(), starts.pop(), tag.end()))
+    found += [(name, start, len(html)) for name, starts in opened.items() for start in starts]
+    largest = max(((end - start, -start) for name, start, end in found if name in ARTICLE and 4 * (end - start) > len(html)), default=(0, 1))
+    return -largest[1], {start for name, start, end in found if name == "form" and 2 * (end - start) > len(html)}
+
+
 def page_blocks(html: str) -> list[Block]:
     """The blocks of text of a page in order, with character references decoded and white space reduced to single spaces."""
     html = HIDDEN_PART.sub(" ", html)
@@ -47,6 +65,7 @@ def page_blocks(html: str) -> list[Block]:
     parts: list[str] = []
     containers = [("", 0, 0.0)]
     linked, in_link, made, last = 0, False, 0, 0
+    article, wrappers = page_regions(html)
 
     def close() -> None:
         nonlocal parts, linked
@@ -70,7 +89,10 @@ def page_blocks(html: str) -> list[Block]:
             continue
         if not tag[1]:
             made += 1
-            containers.append((name, made, container_score(name, tag[3], containers[-1][2])))
+            outer = containers[-1][2]
+            # What lies around the article says nothing about it.
+            score = 4.0 if tag.start() == article else outer if name == "body" or tag.start() in wrappers else container_score(name, tag[3], outer)
+            containers.append((name, made, score))
         elif any(name == opened[0] for opened in containers):
             while containers.pop()[0] != name:
                 pass
@@ -82,6 +104,7 @@ def page_blocks(html: str) -> list[Block]:
 def container_score(name: str, attributes: str, outer: float) -> float:
     """How far a container's blocks are an article's: boilerplate inside an article stays boilerplate."""
     names = " ".join(filter(None, (x for found in NAMES.findall(attributes) for x in found))) if attributes else ""
+    names = STATES.sub(" ", names)
     if outer < 0 or name in BOILERPLATE or BOILERPLATE_NAMES.search(names) or (name == "header" and outer <= 0):
         return -6.0
     return 4.0 if name in ARTICLE or ARTICLE_NAMES.search(names) else outer
@@ -99,36 +122,52 @@ def minimum_cut(costs: list[tuple[float, float]], edges: dict[tuple[int, int], f
     """Choose a side for every node at the least total cost; True is the first.
 
     ``costs`` holds what a node costs on the first and on the second side, and
-    ``edges`` what it costs to part two nodes. Flow is pushed along shortest
-    augmenting paths; nodes still in reach of the source are on the first side.
+    ``edges`` what it costs to part two nodes. Flow is pushed along all shortest
+    paths at once, then along longer ones; nodes still in reach of the source are
+    on the first side.
     """
     spare = [second - first for first, second in costs]  # above 0: capacity from the source, below: to the sink
     room: list[dict[int, float]] = [{} for _ in costs]
     for (a, b), cost in edges.items():
         room[a][b] = room[b][a] = room[a].get(b, 0) + cost
+    around = [list(others) for others in room]
     while True:
-        came: dict[int, int] = {k: -1 for k, x in enumerate(spare) if x > 1e-12}
-        queue, end = deque(came), -1
-        while queue and end < 0:
+        level = {k: 0 for k, x in enumerate(spare) if x > 1e-12}
+        queue, ends = deque(level), False
+        while queue:
             a = queue.popleft()
+            ends |= spare[a] < -1e-12
             for b, left in room[a].items():
-                if left > 1e-12 and b not in came:
-                    came[b] = a
-                    if spare[b] < -1e-12:
-                        end = b
-                        break
+                if left > 1e-12 and b not in level:
+                    level[b] = level[a] + 1
                     queue.append(b)
-        if end < 0:
-            return [k in came for k in range(len(costs))]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(spare[path[-1]], -spare[end], *(room[a][b] for b, a in zip(path, path[1:])))
-        spare[path[-1]] -= flow
-        spare[end] += flow
-        for b, a in zip(path, path[1:]):
-            room[a][b] -= flow
-            room[b][a] += flow
+        if not ends:
+            return [k in level for k in range(len(costs))]
+        tried = [0] * len(costs)
+        for start in [k for k, step in level.items() if step == 0]:
+            path = [start]
+            while path and spare[start] > 1e-12:
+                a = path[-1]
+                if spare[a] < -1e-12:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(spare[start], -spare[a], *(room[x][y] for x, y in steps))
+                    spare[start] -= flow
+                    spare[a] += flow
+                    for x, y in steps:
+                        room[x][y] -= flow
+                        room[y][x] += flow
+                    full = next((k for k, (x, y) in enumerate(steps) if room[x][y] <= 1e-12), len(path))
+                    path = path[:full + 1]
+                elif tried[a] < len(around[a]):
+                    b = around[a][tried[a]]
+                    if level.get(b) == level[a] + 1 and room[a][b] > 1e-12:
+                        path.append(b)
+                    else:
+                        tried[a] += 1
+                else:
+                    path.pop()
+                    if path:
+                        tried[path[-1]] += 1
 
 
 def main_text(html: str) -> str:

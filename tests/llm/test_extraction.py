@@ -1,6 +1,8 @@
 """Main text of small made-up pages, and the minimum cut against all labellings."""
 
 import random
+import re
+import time
 from itertools import product
 
 from talentsieve.llm.extraction import extract_pages, main_text, minimum_cut
@@ -44,3 +46,25 @@ def test_cut_costs_least():
             return sum(c[not s] for c, s in zip(costs, sides)) + sum(c for (a, b), c in edges.items() if sides[a] != sides[b])
 
         assert abs(price(minimum_cut(costs, edges)) - min(map(price, product([True, False], repeat=n)))) < 1e-9
+
+
+ARTICLE = "<p>The river rose for three days, and the people of the valley carried sand to the dam.</p><p>On the fourth day the rain stopped, and nobody slept before noon.</p>"
+WRAPPED = [
+    '<body class="has-sidebar"><article>{}</article>', '<body class="no-sidebar"><div class="content">{}</div>', '<body class="header-fixed"><main>{}</main>',
+    '<body><form action="/page">' + '<div class="content">{}</div></form>', '<body><div class="comments-open"><div class="post">{}</div></div>',
+    '<body><article class="post share-enabled">{}</article>', '<body><div class="sidebar"><article>{}</article></div>',
+]
+
+
+def test_names_around_an_article_do_not_hide_it():
+    menu = '<div class="menu"><a href="/">Home</a> <a href="/news">News</a></div>'
+    comments = '<div class="comments"><article class="card"><p>I was there too, and it was worse than that, believe me.</p></article></div>'
+    for page in WRAPPED:
+        assert main_text(page.format(menu + ARTICLE + comments)).split("\n") == re.findall("<p>(.*?)</p>", ARTICLE), page
+
+
+def test_time_grows_with_the_number_of_blocks():
+    start = time.process_time()
+    page = "<article>" + "".join(f"<p>{'Some words of a sentence that goes on for a while. ' * (k % 3)}<a>link {k}</a></p>" for k in range(50_000))
+    assert main_text(page)
+    assert time.process_time() - start < 30
