@@ -2,7 +2,9 @@
 
 import re
 
-from talentsieve.llm.licenses import NOTICES, PHRASES, license_report
+import pytest
+
+from talentsieve.llm.licenses import NOTICES, PHRASES, license_report, telling_grams
 
 MIT = next(iter(NOTICES))
 TEXTS = [
@@ -42,3 +44,50 @@ def test_plan_runs_no_python_and_empty_tables_pass(spark):
     report = license_report(table)
     assert report.count() == 0
     assert not re.search("Python|Pandas|Arrow", license_report(spark.range(3).selectExpr("id as doc_id", "'a' as text"))._jdf.queryExecution().toString())
+
+
+GNU_HEADER = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+HEADERS = {
+    GNU_HEADER.format("General", "3"): "gpl-3",
+    GNU_HEADER.format("General", "2"): "gpl-2",
+    GNU_HEADER.format("Lesser General", "3"): "lgpl-3",
+    GNU_HEADER.format("Lesser General", "2.1"): "lgpl-2.1",
+    GNU_HEADER.format("Affero General", "3"): "agpl-3",
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": "gpl-3",
+    "licensed under the GNU General Public License version 2": "gpl-2",
+    "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "lgpl-2.1",
+    "SPDX-License-Identifier: GPL-2.0-only": "gpl-2",
+    "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl-3",
+    "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed": "mpl-2",
+    "Mozilla Public License Version 1.1": "mpl-1.1",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:": "bsd",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+    "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice": "isc",
+    "Creative Commons Attribution 4.0 International License": "cc-by",
+    "Creative Commons Attribution-ShareAlike 4.0 International": "cc-by-sa",
+    "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc",
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0": "cc-by-nc-sa",
+    "Creative Commons Attribution-NonCommercial-NoDerivs 3.0": "cc-by-nc-nd",
+    "the general public may license version 3 of the map": "",
+    "the GNU General Public License": "",
+}
+
+
+def test_headers_of_common_licenses_get_one_label(spark):
+    rows = [(k, f"Some words before. {text} And some after.") for k, text in enumerate(HEADERS)]
+    found = {row.doc_id: row.labels for row in license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {text: found[k] for k, text in enumerate(HEADERS)} == HEADERS
+
+
+def test_two_licenses_in_one_text(spark):
+    text = " ".join(list(HEADERS)[:2]) + " " + list(HEADERS)[3]
+    assert license_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "gpl-2,gpl-3,lgpl-2.1"
+
+
+def test_notices_have_a_length_that_can_be_matched():
+    for text in ("two words", "word " * 70):
+        with pytest.raises(ValueError):
+            telling_grams({text: "x"})
