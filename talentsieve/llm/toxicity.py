@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from talentsieve.llm.tables import read_table, text_of
 
 WORD = re.compile(r"[^\W_]+")
-#: Letters that a word is cut to, so that inflected forms share a term; hash buckets of terms; and factors of each.
-STEM_LETTERS, BUCKETS, FACTORS = 4, 1 << 16, 4
+#: Letters of the pieces that words are cut into, so that inflected forms share a term; hash buckets of terms; and factors of each.
+PIECE_LETTERS, BUCKETS, FACTORS = 4, 1 << 16, 4
 #: Most labelled texts, about, that a model is fitted on.
 SAMPLE_ROWS = 20_000
 #: Passes over the sample, texts of a step, step size, penalty on weights, and weight of a toxic text.
@@ -46,9 +46,15 @@ class FactorizationMachine(NamedTuple):
 
 
 def term_buckets(text: str) -> list[int]:
-    """Hash buckets of the different terms of a text."""
-    stems = {word[:STEM_LETTERS] for word in WORD.findall(text.lower())}
-    return sorted({crc32(stem.encode()) % BUCKETS for stem in stems})
+    """Hash buckets of the different terms of a text: the pieces of its words, where a word's first piece differs from later ones.
+
+    Every letter is in a piece, so whole clauses count in scripts without spaces too.
+    """
+    terms = set()
+    for word in set(WORD.findall(text.lower())):
+        terms.add(word[:PIECE_LETTERS])
+        terms.update("~" + word[k:k + PIECE_LETTERS] for k in range(PIECE_LETTERS, len(word), PIECE_LETTERS))
+    return sorted({crc32(term.encode()) % BUCKETS for term in terms})
 
 
 def flatten(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:

@@ -4,8 +4,9 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pytest
 
-from talentsieve.llm.toxicity import BUCKETS, FACTORS, FactorizationMachine, document_toxicity, fit_toxicity, flatten, learning_fold, score_toxicity
+from talentsieve.llm.toxicity import BUCKETS, FACTORS, FactorizationMachine, document_toxicity, fit, fit_toxicity, flatten, learning_fold, score_toxicity, term_buckets
 
 PLAIN = [f"{a}{b}{c}ing" for a in "bcdfgh" for b in "aeiou" for c in "lmnrst"]
 INSULTS = ["blockheads", "nitwits", "dunces", "numskulls"]
@@ -58,3 +59,33 @@ def test_odd_rows_and_missing_labels(spark):
         scores = score_toxicity(documents, model).collect()
         assert len(scores) == 4 and all(r.score < 0.5 for r in scores)
     assert score_toxicity(documents.limit(0), model).count() == 0
+
+
+def ranking_quality(labels, scores):
+    """The share of pairs of a toxic and another text in which the toxic one scores higher."""
+    toxic, others = scores[labels == 1], np.sort(scores[labels == 0])
+    return (np.searchsorted(others, toxic, "left") + np.searchsorted(others, toxic, "right")).mean() / 2 / len(others)
+
+
+@pytest.mark.parametrize("toxic_if", [lambda insult, group: insult and group, lambda insult, group: insult != group])
+def test_learns_words_that_only_tell_together(toxic_if):
+    """Made-up texts whose label depends on two words at once, so that weights of single words don't suffice."""
+    rng = random.Random(3)
+    rows, labels = [], []
+    for _ in range(6000):
+        insult, group = rng.random() < 0.5, rng.random() < 0.5
+        words = rng.choices(PLAIN, k=rng.randint(5, 25)) + ["insult"] * insult + ["members"] * group
+        rows.append(np.array(term_buckets(" ".join(words))))
+        labels.append(float(toxic_if(insult, group)))
+    labels = np.array(labels)
+    model = fit(rows[:4500], labels[:4500])
+    linear = model._replace(factors=np.zeros((BUCKETS, FACTORS)))
+    whole, alone = (ranking_quality(labels[4500:], x.raw(*flatten(rows[4500:]))[0]) for x in (model, linear))
+    assert whole > 0.95 and whole > alone + 0.1
+
+
+def test_terms_cover_whole_words_in_any_script():
+    first, second = "\u4eca\u5929\u5929\u6c14\u5f88\u597d\u554a", "\u4eca\u5929\u5929\u6c14\u5f88\u574f\u554a"
+    assert term_buckets(first) != term_buckets(second)
+    assert term_buckets("blockhead") != term_buckets("blockbuster")
+    assert set(term_buckets("blockhead")) & set(term_buckets("blockheads"))
