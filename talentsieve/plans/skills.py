@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from talentsieve.functions.phrases import named_phrases
 from talentsieve.functions.text import lit_array, strip
 from talentsieve.operators.scoring import honeypot_score
-from talentsieve.operators.screening import first_reason, skill_names_norm, with_features
+from talentsieve.operators.screening import first_reason, skill_names_norm, survivors, with_features
 from talentsieve.plans.candidates import RECORD_FIELDS
 from talentsieve.plans.ingest import job_description_ingest, shortlist_scan
 from talentsieve.plans.shortlist import candidate_shortlist
@@ -56,6 +56,39 @@ def shortlist_skill_gaps(spark: SparkSession, tables_dir: str, policy: Policy =
     )
 
 
+def requirement_cost(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """For each skill that a job asks for, the screened candidates who lack only that one.
+
+    Candidates are first counted by the set of relevant skills they have. Whoever
+    lacks one skill at most has one of any two that a job asks for, so jobs and
+    sets are joined on these two and not compared all with all.
+    """
+    current = survivors(load_current_profiles(spark, tables_dir, RECORD_FIELDS), policy)
+    has = F.array_sort(F.array_intersect(skill_names_norm(), lit_array(policy.relevant)))
+    sets = materialize(current.select(has.alias("has")).groupBy("has").agg(F.count("*").alias("people")), "skill-sets")
+    with_skill = sets.select(F.explode("has").alias("skill"), "people").groupBy("skill").agg(F.sum("people").alias("with_skill"))
+    everyone = sets.agg(F.coalesce(F.sum("people"), F.lit(0))).first()[0]
+
+    jobs = materialize(wanted_skills(job_description_ingest(spark, tables_dir), policy).where("size(wanted) > 0"), "wanted-skills")
+    lists = jobs.select(F.array_sort("wanted").alias("wanted")).distinct()
+    lists = lists.withColumn("first_two", F.slice("wanted", 1, 2))
+    pairs = lists.withColumn("skill", F.explode("first_two")).join(sets.withColumn("skill", F.explode("has")), "skill")
+    # A set with both skills meets the list twice; the first counts.
+    pairs = pairs.where(F.col("skill") == F.get(F.array_intersect("first_two", "has"), F.lit(0)))
+    pairs = pairs.withColumn("lacks", F.array_except("wanted", "has")).where("size(lacks) <= 1")
+    found = pairs.groupBy("wanted", F.get("lacks", F.lit(0)).alias("skill")).agg(F.sum("people").alias("people"))
+    complete = found.where("skill is null").select("wanted", F.col("people").alias("with_all"))
+    lacking = found.where("skill is not null").select("wanted", "skill", F.col("people").alias("excluded"))
+
+    rows = jobs.select("query_id", F.array_sort("wanted").alias("wanted")).withColumn("skill", F.explode("wanted"))
+    rows = rows.join(complete, "wanted", "left").join(lacking, ["wanted", "skill"], "left").join(with_skill, "skill", "left")
+    none = F.lit(0).cast("long")
+    with_all = F.coalesce("with_all", none)
+    # Everyone without the only skill of a list lacks nothing else.
+    excluded = F.when(F.size("wanted") == 1, F.lit(everyone).cast("long") - with_all).otherwise(F.coalesce("excluded", none))
+    return rows.select("query_id", "skill", F.coalesce("with_skill", none).alias("with_skill"), with_all.alias("with_all"), excluded.alias("excluded"))
+
+
 def _squashed(name: str) -> str:
     return "".join(filter(str.isalnum, name))
 

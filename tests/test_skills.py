@@ -1,6 +1,8 @@
 """Skill jobs against plain versions over whole tables."""
 
+import dataclasses
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -8,6 +10,7 @@ from talentsieve.plans import ingest, profiles, shortlist, skills
 from talentsieve.policy import DEFAULT_POLICY
 from talentsieve.sources.profiles import load_current_profiles
 
+from conftest import base_record, records_frame
 from test_phrases import plain_named
 
 
@@ -46,6 +49,33 @@ def test_skill_gaps(spark, tables, names):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in skills.shortlist_skill_gaps(spark, tables).collect()} == expected
 
 
+def test_cost_of_requirements(spark, tables, names):
+    passed = [names[r.candidate_id] for r in profiles.screen_profiles(spark, tables).where("passed_hard_filters").collect()]
+    expected = {}
+    for r in ingest.job_description_ingest(spark, tables).collect():
+        asked = set(plain_named(r.jd_text, DEFAULT_POLICY.relevant))
+        for skill in asked:
+            excluded = sum(asked - has == {skill} for has in passed)
+            expected[r.query_id, skill] = (sum(skill in has for has in passed), sum(asked <= has for has in passed), excluded)
+    assert expected
+    assert {tuple(r)[:2]: tuple(r)[2:] for r in skills.requirement_cost(spark, tables).collect()} == expected
+
+
+@pytest.mark.parametrize("asked", [["faiss"], ["faiss", "python"], ["faiss", "python", "bm25"]])
+def test_cost_of_few_requirements(spark, tmp_path, monkeypatch, asked):
+    """Jobs that ask for one to three skills, over made-up candidates with every mix of them."""
+    entries = ("bm25", "faiss", "nlp", "python")
+    policy = dataclasses.replace(DEFAULT_POLICY, nlp_ir=entries, required=entries)
+    mixes = [set(c) for n in range(5) for c in combinations(entries, n)]
+    records = [base_record() | {"candidate_id": f"C{k}", "skills": [{"name": s} for s in sorted(mix)]} for k, mix in enumerate(mixes)]
+    table = records_frame(spark, records).selectExpr("*", "timestamp'2026-05-01' as exported_at", "'a' as source_file")
+    table.write.parquet(f"{tmp_path}/profiles.parquet")
+    jobs = spark.createDataFrame([("job", " and ".join(asked)), ("other", "nothing")], "query_id string, jd_text string")
+    monkeypatch.setattr(skills, "job_description_ingest", lambda *_: jobs)
+    found = {r.skill: (r.with_skill, r.with_all, r.excluded) for r in skills.requirement_cost(spark, str(tmp_path), policy).collect()}
+    assert found == {s: (8, 2 ** (4 - len(asked)), 2 ** (4 - len(asked))) for s in asked}
+
+
 def test_unlisted_skills(spark, tables, names):
     p = DEFAULT_POLICY
     entries = sorted({*p.off_domain, *p.nlp_ir, *p.required, *p.hype})
