@@ -53,8 +53,10 @@ def test_few_equal_and_empty_texts(spark):
     rows = {r.id: r for r in encode_texts(frame, encoder).collect()}
     assert rows[2].embedding == rows[5].embedding and len(rows) == len(texts) and rows[0].digest == "x"
     assert [round(rows[k].captured, 6) for k in range(7)] == [1, 1, 1, 0, 0, 1, 1] and set(rows[3].embedding) == {0.0}
-    later = encode_texts(spark.createDataFrame([("fish",), ("unknown words",)], "text string"), encoder).collect()
-    assert sorted(round(r.captured, 6) for r in later) == [0, 1]
+    later = encode_texts(spark.createDataFrame([("fish RED",), ("fish",), ("unknown words",)], "text string"), encoder).collect()
+    # "fish" alone lies partly outside the plane of "red fish" and "blue fish"; both have this much of it.
+    share = np.log(7 / 4) / np.hypot(np.log(7 / 4), np.log(7 / 2))
+    assert {r.text: r.captured for r in later} == pytest.approx({"fish RED": 1, "fish": np.sqrt(2 * share**2 / (1 + share**2)), "unknown words": 0})
 
 
 def test_no_texts(spark):
