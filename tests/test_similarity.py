@@ -1,11 +1,14 @@
 """Exact top-k search against a NumPy brute force, with ties and invalid vectors."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from talentsieve.functions.numeric import py_round, py_round_np
-from talentsieve.operators.similarity import top_k_pairs, unique_valid_vectors, valid_queries
+from talentsieve.operators.similarity import best_in_batches, top_k_pairs, unique_valid_vectors, valid_queries
 
 
 def brute_force(cands, queries, k):
@@ -81,3 +84,19 @@ def test_py_round_matches_python(spark):
     assert got6 == [round(v, 6) for v in values]
     assert got4 == [round(v, 4) for v in values]
     assert py_round_np(np.asarray(values), 4).tolist() == [round(v, 4) for v in values]
+
+
+def test_memory_of_a_task_does_not_follow_the_batch(spark):
+    rng = np.random.default_rng(9)
+    n, jobs = 20_000, 300
+    batch = pa.RecordBatch.from_pydict({
+        "candidate_id": [f"C{k:05d}" for k in range(n)],
+        "embedding": pa.FixedSizeListArray.from_arrays(pa.array(rng.normal(size=n * 8)), 8).cast(pa.list_(pa.float64())),
+        "gate": [False] * n, **{name: [1.0] * n for name in ("availability", "engagement", "fit", "honeypot_penalty")},
+    })
+    tracemalloc.start()
+    rows = sum(found.num_rows for found in best_in_batches([batch], [f"Q{k}" for k in range(jobs)], rng.normal(size=(jobs, 8)), 10, by_final=True))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows == jobs * 10
+    assert peak < 8 * n * jobs  # less than one score for each pair
