@@ -203,22 +203,26 @@ def _blockwise_topk(candidates: DataFrame, blocks, k: int, by_final: bool, place
     return spark.read.parquet(out).drop("block")
 
 
-def _query_blocks(queries: DataFrame, max_block: int, seed: int = 0):
-    """Yield (ids, matrix) blocks of at most ``max_block`` queries, splitting by hash as needed."""
-    rows = queries.select("query_id", "embedding").limit(max_block + 1).collect()
+def _row_blocks(queries: DataFrame, max_block: int, seed: int = 0):
+    """Yield the rows in lists of at most ``max_block``, splitting by hash as needed."""
+    rows = queries.limit(max_block + 1).collect()
     if not rows:
         return
     if len(rows) <= max_block:
-        ids = [r["query_id"] for r in rows]
-        mat = np.asarray([r["embedding"] for r in rows], dtype=np.float64)
-        yield ids, mat
+        yield rows
         return
     del rows
     n = queries.count()
     parts = math.ceil(2 * n / max_block)
     bucket = F.pmod(F.xxhash64(F.col("query_id"), F.lit(seed)), F.lit(parts))
     for b in range(parts):
-        yield from _query_blocks(queries.where(bucket == b), max_block, seed + 1)
+        yield from _row_blocks(queries.where(bucket == b), max_block, seed + 1)
+
+
+def _query_blocks(queries: DataFrame, max_block: int):
+    """Yield (ids, matrix) blocks of at most ``max_block`` queries."""
+    for rows in _row_blocks(queries.select("query_id", "embedding"), max_block):
+        yield [r["query_id"] for r in rows], np.asarray([r["embedding"] for r in rows], dtype=np.float64)
 
 
 def top_k_pairs(
@@ -262,6 +266,40 @@ def top_k_pairs(
     return ranked.select("query_id", "hit_rank", "candidate_id", "semantic_score", *extra)
 
 
+def similarity_ranks(candidates: DataFrame, targets: DataFrame, max_block: int = MAX_QUERY_BLOCK) -> DataFrame:
+    """``query_id`` and ``similarity_rank``, the place of one candidate per query among all, most similar first, ties by candidate id.
+
+    ``targets`` has ``query_id``, its ``embedding``, and the candidate's ``candidate_id``
+    and ``semantic_score``. Tasks only count who is ahead, so no pair is written or
+    shuffled. ``candidates`` is read once for each block of queries.
+    """
+    spark = candidates.sparkSession
+    out, schema = scratch_path(spark, "similarity-ranks"), "query_id string, similarity_rank long"
+    spark.createDataFrame([], schema).write.parquet(f"{out}/block=-1")
+    for number, rows in enumerate(_row_blocks(targets.select("query_id", "embedding", "candidate_id", "semantic_score"), max_block)):
+        values = ([r[name] for r in rows] for name in ("query_id", "embedding", "candidate_id", "semantic_score"))
+        shared = spark.sparkContext.broadcast(tuple(values))
+
+        def count(batches, shared=shared):
+            qids, vectors, last_ids, last = shared.value
+            qmat, last = np.asarray(vectors, dtype=np.float64), np.asarray(last)
+            counts = np.zeros(len(qids), np.int64)
+            for batch in _small_batches(batches):
+                ids, xmat = _ids_and_vectors(batch, qmat.shape[1])
+                for start in range(0, len(qids), QUERIES_AT_ONCE):
+                    some = slice(start, start + QUERIES_AT_ONCE)
+                    sem = _dot_sequential(qmat[some], xmat)
+                    counts[some] += (sem > last[some, None]).sum(axis=1)
+                    for q, x in zip(*np.nonzero(sem == last[some, None])):
+                        counts[start + q] += ids[x] <= last_ids[start + q]
+            yield pa.RecordBatch.from_arrays([pa.array(qids, pa.string()), pa.array(counts)], names=["query_id", "similarity_rank"])
+
+        counted = candidates.select("candidate_id", "embedding").mapInArrow(count, schema)
+        counted.groupBy("query_id").agg(F.sum("similarity_rank").alias("similarity_rank")).write.parquet(f"{out}/block={number}")
+        shared.destroy()
+    return spark.read.parquet(out).drop("block")
+
+
 def all_pair_scores(candidates: DataFrame, queries: DataFrame, max_block: int = MAX_QUERY_BLOCK) -> DataFrame:
     """Both scores of every (query, candidate) pair: ``query_id, candidate_id, semantic_score, final_score``.
 

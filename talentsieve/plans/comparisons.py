@@ -11,7 +11,7 @@ from talentsieve.operators.assignment import assign_candidates
 from talentsieve.operators.ranking import number_shortlist, publish_score, ranked_top, top_n
 from talentsieve.operators.scoring import RANK_INPUTS, honeypot_score, with_final_score, with_rank_inputs
 from talentsieve.operators.screening import first_reason, sole_reason, with_features
-from talentsieve.operators.similarity import all_pair_scores, top_k_pairs, unique_valid_vectors
+from talentsieve.operators.similarity import all_pair_scores, similarity_ranks, top_k_pairs, unique_valid_vectors
 from talentsieve.plans.candidates import RECORD_FIELDS, TEXT_FIELDS, job_queries, load_search_inputs, scored_survivors
 from talentsieve.plans.shortlist import scored_hits, similarity_hits
 from talentsieve.policy import DEFAULT_POLICY, REASONS, Policy
@@ -101,22 +101,24 @@ def retrieval_depth(spark: SparkSession, tables_dir: str, policy: Policy = DEFAU
     """How many candidates each job's similarity search must return for a shortlist that lacks nobody.
 
     The deserving are those with the best final scores over all pairs. The depth is
-    found by counting the pairs that are at least as similar as the least similar of
-    them, so no task has to number all pairs of a job.
+    found by counting the candidates that are at least as similar as the least similar
+    of them, so no pairs are stored and no task has to number all pairs of a job.
     """
     candidates, queries = load_search_inputs(spark, tables_dir, policy)
+    candidates = materialize(candidates.select("candidate_id", "embedding", *RANK_INPUTS), "scored-candidates")
     queries = materialize(queries, "job-vectors")
-    pairs = materialize(all_pair_scores(candidates, queries), "pairs")
-    deserving = materialize(top_n(pairs.where("final_score > 0"), policy.top_n).drop("position"), "deserving")
-    found = top_n(pairs, policy.retrieve_k, "semantic_score", "hit_rank").select("query_id", "candidate_id")
+    best = top_k_pairs(candidates, queries, policy.top_n, by_final=True).drop("hit_rank")
+    scored = with_final_score(best.join(candidates.drop("embedding"), "candidate_id"))
+    deserving = materialize(scored.where("final_score > 0").select("query_id", "candidate_id", "semantic_score"), "deserving")
+    found = similarity_hits(candidates, queries, policy).select("query_id", "candidate_id")
     lost = deserving.join(found, ["query_id", "candidate_id"], "left_anti").groupBy("query_id").agg(F.count("*").alias("lost"))
     # Least similar first; among equals the greatest id comes last in the search.
     last = deserving.groupBy("query_id").agg(F.count("*").alias("deserving"), F.max(F.struct((-F.col("semantic_score")).alias("key"), "candidate_id")).alias("last"))
-    at = F.struct((-F.col("semantic_score")).alias("key"), "candidate_id")
-    counted = pairs.join(last, "query_id", "left").groupBy("query_id").agg(F.count("*").alias("candidates"), F.count_if(at <= F.col("last")).alias("depth"))
-    result = queries.select("query_id").join(counted, "query_id", "left").join(last.drop("last"), "query_id", "left").join(lost, "query_id", "left")
+    last = materialize(last.select("query_id", "deserving", "last.candidate_id", (-F.col("last.key")).alias("semantic_score")), "least-similar")
+    depth = similarity_ranks(candidates, queries.join(last, "query_id"))
+    result = queries.select("query_id").join(last, "query_id", "left").join(lost, "query_id", "left").join(depth, "query_id", "left")
     none = F.lit(0).cast("long")
     return result.select(
-        "query_id", F.coalesce("candidates", none).alias("candidates"), F.coalesce("deserving", none).alias("deserving"), F.coalesce("lost", none).alias("lost"),
-        F.when(F.col("deserving").isNotNull(), F.col("depth")).alias("needed_depth"),
+        "query_id", F.lit(candidates.count()).cast("long").alias("candidates"), F.coalesce("deserving", none).alias("deserving"),
+        F.coalesce("lost", none).alias("lost"), F.col("similarity_rank").alias("needed_depth"),
     )

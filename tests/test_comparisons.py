@@ -101,6 +101,14 @@ def test_retrieval_depth_equals_sorted_pairs(spark, tables, pairs):
     assert {r[0]: tuple(r)[1:] for r in comparisons.retrieval_depth(spark, tables).collect()} == expected
 
 
+def test_retrieval_depth_stores_no_pairs(spark, tables, monkeypatch):
+    def never(*_):
+        raise AssertionError("all pairs were built")
+
+    monkeypatch.setattr(comparisons, "all_pair_scores", never)
+    assert comparisons.retrieval_depth(spark, tables).count() > 0
+
+
 def test_changes_equal_two_separate_shortlists(spark, tables, tmp_path):
     cutoff = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
     read_table(spark, tables, "profiles").where(F.col("exported_at") < F.lit(cutoff)).write.parquet(f"{tmp_path}/profiles.parquet")
