@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentsieve.operators.assignment import assign_candidates
+from talentsieve.operators.assignment import assign_by_search
 from talentsieve.operators.ranking import number_shortlist, publish_score, ranked_top, top_n
 from talentsieve.operators.scoring import RANK_INPUTS, honeypot_score, with_final_score, with_rank_inputs
 from talentsieve.operators.screening import first_reason, sole_reason, with_features
@@ -29,8 +29,8 @@ def candidate_assignment(spark: SparkSession, tables_dir: str, policy: Policy =
     Goes by the final scores of all pairs, with no similarity cut; pairs that score 0 are never put forward.
     """
     candidates, queries = load_search_inputs(spark, tables_dir, policy)
-    pairs = all_pair_scores(candidates, queries).where("final_score > 0")
-    return assign_candidates(pairs, policy.top_n).select("query_id", "rank", "candidate_id", publish_score().alias("score"))
+    candidates = candidates.select("candidate_id", "embedding", *RANK_INPUTS)
+    return assign_by_search(candidates, queries, policy.top_n).select("query_id", "rank", "candidate_id", publish_score().alias("score"))
 
 
 def compare_shortlists(old: DataFrame, new: DataFrame) -> DataFrame:

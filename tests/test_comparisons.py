@@ -90,6 +90,14 @@ def test_contested_assignment(spark):
     assert assign_candidates(spark.createDataFrame([], "query_id string, candidate_id string, final_score double"), 3).count() == 0
 
 
+def test_assignment_stores_no_pairs(spark, tables, monkeypatch):
+    def never(*_):
+        raise AssertionError("all pairs were built")
+
+    monkeypatch.setattr(comparisons, "all_pair_scores", never)
+    assert comparisons.candidate_assignment(spark, tables).count() > 0
+
+
 def test_retrieval_depth_equals_sorted_pairs(spark, tables, pairs):
     jobs = {r.query_id for r in valid_queries(read_table(spark, tables, "job_vectors"), 64).collect()}
     expected = {}
