@@ -11,7 +11,8 @@ survivors then picks the global top k per query; Spark plans it as a
 
 Scores are inner products of the float vectors as given, summed dimension by
 dimension in doubles, so they equal the sequential SQL sum exactly. Ties are
-broken by candidate id ascending.
+broken by candidate id ascending. Most pairs are ruled out before that by an
+upper bound of their score, which one matrix product gives for a whole tile.
 """
 
 from __future__ import annotations
@@ -169,26 +170,55 @@ def _ids_and_vectors(batch: pa.RecordBatch, dim: int) -> tuple[np.ndarray, np.nd
     return ids, flat.astype(np.float64).reshape(batch.num_rows, dim)
 
 
+def _found_pairs(qmat, xmat, ids, i, j, batch: pa.RecordBatch | None, places: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, similarity and id of the pairs (i, j), one row per query; ``i`` is sorted, and short rows end in keys of minus infinity."""
+    sem = _pair_dots(qmat, xmat, i, j)
+    key = sem if batch is None else _final_scores(sem[None, :], batch.select(RANK_COLUMNS).take(pa.array(j)), places)[0]
+    counts = np.bincount(i, minlength=len(qmat))
+    column = np.arange(len(i)) - np.repeat(np.cumsum(counts) - counts, counts)
+    shape = len(qmat), counts.max()
+    found = np.full(shape, -np.inf), np.zeros(shape), np.full(shape, "", dtype=object)
+    for to, values in zip(found, (key, sem, ids[j])):
+        to[i, column] = values
+    return found
+
+
 def best_in_batches(batches, qids: list[str], qmat: np.ndarray, k: int, by_final: bool = False, places: int = 6, group: str | None = None):
     """Top k of every query among the candidates of all ``batches``, for each group of them, a few queries in one batch.
 
     Besides the k best per query, memory holds one tile of scores only.
     """
     kept: dict = {}
+    bounding = _bounding(qmat)
     for value, batch in _by_group(_small_batches(batches), group):
         best = kept.setdefault(value, {})
         ids, xmat = _ids_and_vectors(batch, qmat.shape[1])
+        reach = _with_error(xmat)
+        if by_final:
+            reach *= _multipliers(batch)[:, None]
         for start in range(0, len(qids), QUERIES_AT_ONCE):
-            sem = _dot_sequential(qmat[start:start + QUERIES_AT_ONCE], xmat)
-            key = _final_scores(sem, batch, places) if by_final else sem
-            idx = topk_indices(key, ids, k)
-            found = (
-                np.take_along_axis(key, idx, 1),
-                np.take_along_axis(sem, idx, 1),
-                ids[idx],
-            )
-            if start in best:
-                merged = tuple(np.concatenate([a, b], axis=1) for a, b in zip(best[start], found))
+            some = slice(start, start + QUERIES_AT_ONCE)
+            before, able = best.get(start), None
+            if before is not None and before[0].shape[1] == k:
+                most = bounding[some] @ reach.T
+                if by_final:
+                    most = np.clip(most, 0.0, 1.0) + (ROUNDING if places == 6 else 10.0**-places)
+                able = ~(most < before[0].min(axis=1)[:, None])
+                if not able.any():
+                    continue
+            if able is not None and able.mean() < 0.25:
+                found = _found_pairs(qmat[some], xmat, ids, *np.nonzero(able), batch if by_final else None, places)
+            else:
+                sem = _dot_sequential(qmat[some], xmat)
+                key = _final_scores(sem, batch, places) if by_final else sem
+                idx = topk_indices(key, ids, k)
+                found = (
+                    np.take_along_axis(key, idx, 1),
+                    np.take_along_axis(sem, idx, 1),
+                    ids[idx],
+                )
+            if before is not None:
+                merged = tuple(np.concatenate([a, b], axis=1) for a, b in zip(before, found))
                 idx = topk_indices(merged[0], merged[2], k)
                 found = tuple(np.take_along_axis(a, idx, 1) for a in merged)
             best[start] = found

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentsieve.functions.numeric import py_round, py_round_np
+from talentsieve.operators import similarity
 from talentsieve.operators.similarity import best_in_batches, top_k_pairs, unique_valid_vectors, valid_queries
 
 
@@ -100,3 +101,26 @@ def test_memory_of_a_task_does_not_follow_the_batch(spark):
     tracemalloc.stop()
     assert rows == jobs * 10
     assert peak < 8 * n * jobs  # less than one score for each pair
+
+
+@pytest.mark.parametrize("by_final", [False, True])
+def test_most_pairs_are_ruled_out_by_their_bound(monkeypatch, by_final):
+    """Later tiles are not scored as a whole, and ties at the last place still go to the smallest ids."""
+    rng = np.random.default_rng(4)
+    n, jobs, k = 30_000, 70, 5
+    vectors = rng.integers(-4, 5, size=(n, 8)).astype(float) / 16
+    batch = pa.RecordBatch.from_pydict({
+        "candidate_id": [f"C{x:05d}" for x in rng.permutation(n)],
+        "embedding": pa.FixedSizeListArray.from_arrays(pa.array(vectors.ravel()), 8).cast(pa.list_(pa.float64())),
+        "gate": (rng.random(n) < 0.2).tolist(), **{name: (rng.integers(5, 12, n) / 10).tolist() for name in ("availability", "engagement", "fit", "honeypot_penalty")},
+    })
+    qmat, qids = rng.integers(-4, 5, size=(jobs, 8)).astype(float) / 4, [f"Q{x:02d}" for x in range(jobs)]
+    sem = similarity._dot_sequential(qmat, vectors)
+    key = similarity._final_scores(sem, batch) if by_final else sem
+    ids = np.asarray(batch.column("candidate_id").to_pylist())
+    expected = {(qids[q], ids[x]) for q in range(jobs) for x in np.lexsort((ids, -key[q]))[:k]}
+    whole = []
+    monkeypatch.setattr(similarity, "_dot_sequential", lambda q, x, dots=similarity._dot_sequential: whole.append(len(q) * len(x)) or dots(q, x))
+    found = [tuple(row.values())[:2] for part in best_in_batches([batch], qids, qmat, k, by_final) for row in part.to_pylist()]
+    assert len(found) == jobs * k and set(found) == expected
+    assert sum(whole) < n * jobs / 2
