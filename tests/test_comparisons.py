@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from talentsieve.operators.assignment import assign_candidates
-from talentsieve.operators.clones import clone_groups
+from talentsieve.operators.clones import clone_groups, deal_to_cells
 from talentsieve.operators.scoring import with_rank_inputs
 from talentsieve.operators.screening import rules, with_features
 from talentsieve.operators.similarity import unique_valid_vectors, valid_queries
@@ -65,6 +65,20 @@ def test_clones_in_many_cells(spark, monkeypatch, threshold):
     assert {r.candidate_id: (r.group_id, r.group_size) for r in found} == plain_groups(vectors, threshold)
 
 
+def test_clones_in_cells_of_several_parts(spark, monkeypatch):
+    monkeypatch.setattr("talentsieve.operators.clones.HELD", 1)
+    monkeypatch.setattr("talentsieve.operators.clones.MOST_CELLS", 3)
+    test_clones_in_many_cells(spark, monkeypatch, 0.95)
+
+
+def test_vectors_are_sent_no_more_often_in_larger_tables(spark):
+    """Made-up vectors that are spread evenly, which rules out the fewest cells."""
+    points = np.random.default_rng(2).normal(size=(6000, 64)).astype(np.float32)
+    table = spark.createDataFrame([(f"c{k}", row) for k, row in enumerate(points.tolist())], "candidate_id string, embedding array<float>")
+    small = deal_to_cells(table.limit(1500), 0.98, 20).count() / 1500
+    assert deal_to_cells(table, 0.98, 20).count() / 6000 < 1.2 * small < 20
+
+
 def plain_assignment(pairs, capacity):
     taken, places = set(), defaultdict(list)
     for query, candidate, score in sorted(pairs, key=lambda p: (-p[2], p[1], p[0])):
