requirement_cost: match jobs and skill sets on two skills, once

Symptom: Comparing the jobs' skill lists with the candidates' skill sets grows with lists x sets, and it ran twice.
Evidence: With 300 jobs and 26,167 skill sets, two stages of 3.3 s each did the same join, on one skill that about a sixth of the sets have.
Fix: Whoever lacks one skill at most has two of any three asked for, so the join key is now a pair of skills; its small result is written once and serves both columns.
Effect: at 1 GB of input CPU 1048 -> 528 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 338 -> 338 MB; at 6 GB of input CPU 19010 -> 4206 s, shuffle 9.21 -> 9.20 GB, spill 0.00 -> 0.00 GB, read 2.87 -> 2.87 GB, longest task 1077 -> 389 s, peak JVM execution memory of a task 608 -> 608 MB; with hot keys, at 1 GB of input CPU 1165 -> 433 s, shuffle 1.54 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 46 -> 13 s, peak JVM execution memory of a task 338 -> 338 MB.

@@ -60,8 +60,8 @@ def requirement_cost(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
     """For each skill that a job asks for, the screened candidates who lack only that one.
 
     Candidates are first counted by the set of relevant skills they have. Whoever
-    lacks one skill at most has one of any two that a job asks for, so jobs and
-    sets are joined on these two and not compared all with all.
+    lacks one skill at most has two of any three that a job asks for, so jobs and
+    sets are joined on these pairs and not compared all with all.
     """
     current = survivors(load_current_profiles(spark, tables_dir, RECORD_FIELDS), policy)
     has = F.array_sort(F.array_intersect(skill_names_norm(), lit_array(policy.relevant)))
@@ -71,12 +71,17 @@ def requirement_cost(spark: SparkSession, tables_dir: str, policy: Policy = DEFA
 
     jobs = materialize(wanted_skills(job_description_ingest(spark, tables_dir), policy).where("size(wanted) > 0"), "wanted-skills")
     lists = jobs.select(F.array_sort("wanted").alias("wanted")).distinct()
-    lists = lists.withColumn("first_two", F.slice("wanted", 1, 2))
-    pairs = lists.withColumn("skill", F.explode("first_two")).join(sets.withColumn("skill", F.explode("has")), "skill")
-    # A set with both skills meets the list twice; the first counts.
-    pairs = pairs.where(F.col("skill") == F.get(F.array_intersect("first_two", "has"), F.lit(0)))
+    first, has = F.slice("wanted", 1, 3), F.col("has")
+    # What is left of the first three without one of them; for shorter lists a single skill.
+    keys = F.when(F.size("wanted") == 1, F.array("wanted")).otherwise(F.transform(first, lambda skill: F.array_remove(first, skill)))
+    singles = F.transform(has, lambda skill: F.array(skill))
+    twos = F.flatten(F.transform(has, lambda one, at: F.transform(F.slice(has, at + 2, F.size(has)), lambda other: F.array(one, other))))
+    pairs = lists.withColumn("key", F.explode(keys)).join(sets.withColumn("key", F.explode(F.concat(singles, twos))), "key")
     pairs = pairs.withColumn("lacks", F.array_except("wanted", "has")).where("size(lacks) <= 1")
+    # A set with all of the first three meets the list under each key; one of them counts.
+    pairs = pairs.where(F.col("key") == F.slice(F.array_intersect(first, has), F.lit(1), F.size("key")))
     found = pairs.groupBy("wanted", F.get("lacks", F.lit(0)).alias("skill")).agg(F.sum("people").alias("people"))
+    found = materialize(found, "nearly-complete")
     complete = found.where("skill is null").select("wanted", F.col("people").alias("with_all"))
     lacking = found.where("skill is not null").select("wanted", "skill", F.col("people").alias("excluded"))
 

@@ -61,7 +61,7 @@ def test_cost_of_requirements(spark, tables, names):
     assert {tuple(r)[:2]: tuple(r)[2:] for r in skills.requirement_cost(spark, tables).collect()} == expected
 
 
-@pytest.mark.parametrize("asked", [["faiss"], ["faiss", "python"], ["faiss", "python", "bm25"]])
+@pytest.mark.parametrize("asked", [["faiss"], ["faiss", "python"], ["faiss", "python", "bm25"], ["faiss", "python", "bm25", "nlp"]])
 def test_cost_of_few_requirements(spark, tmp_path, monkeypatch, asked):
     """Jobs that ask for one to three skills, over made-up candidates with every mix of them."""
     entries = ("bm25", "faiss", "nlp", "python")
@@ -76,6 +76,20 @@ def test_cost_of_few_requirements(spark, tmp_path, monkeypatch, asked):
     assert found == {s: (8, 2 ** (4 - len(asked)), 2 ** (4 - len(asked))) for s in asked}
 
 
+def test_requirements_are_compared_with_candidates_once(spark, tmp_path, monkeypatch):
+    """Made-up records: one without skills, one with null names, and a job text that came twice."""
+    skill_lists = {"none": None, "odd": [{"name": None}, {"name": " FAISS "}, {"name": "faiss"}], "all": [{"name": s} for s in ("bm25", "faiss", "python")]}
+    records = [base_record() | {"candidate_id": name, "skills": found} for name, found in skill_lists.items()]
+    table = records_frame(spark, records).selectExpr("*", "timestamp'2026-05-01' as exported_at", "'a' as source_file")
+    table.write.parquet(f"{tmp_path}/profiles.parquet")
+    jobs = spark.createDataFrame([("job", "Faiss, BM25")] * 2 + [("empty", None)], "query_id string, jd_text string")
+    monkeypatch.setattr(skills, "job_description_ingest", lambda *_: jobs)
+    result = skills.requirement_cost(spark, str(tmp_path))
+    assert sorted(map(tuple, result.collect())) == [("job", "bm25", 1, 1, 1)] * 2 + [("job", "faiss", 2, 1, 0)] * 2
+    # What is left to do reads the skill sets for the people with each skill only.
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("Relation [has#") == 1
+
+
 def test_unlisted_skills(spark, tables, names):
     p = DEFAULT_POLICY
     entries = sorted({*p.off_domain, *p.nlp_ir, *p.required, *p.hype})
