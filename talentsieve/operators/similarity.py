@@ -186,6 +186,7 @@ def _found_pairs(qmat, xmat, ids, i, j, batch: pa.RecordBatch | None, places: in
 def best_in_batches(batches, qids: list[str], qmat: np.ndarray, k: int, by_final: bool = False, places: int = 6, group: str | None = None):
     """Top k of every query among the candidates of all ``batches``, for each group of them, a few queries in one batch.
 
+    Candidates of other groups that score below k of the group '' are left out.
     Besides the k best per query, memory holds one tile of scores only.
     """
     kept: dict = {}
@@ -222,16 +223,20 @@ def best_in_batches(batches, qids: list[str], qmat: np.ndarray, k: int, by_final
                 idx = topk_indices(merged[0], merged[2], k)
                 found = tuple(np.take_along_axis(a, idx, 1) for a in merged)
             best[start] = found
+    rivals = kept.get("", {})
     for value, best in kept.items():
         for start, (key, sem, ids) in best.items():
+            able = np.ones(key.shape, dtype=bool)
+            if value and start in rivals and rivals[start][0].shape[1] == k:
+                able = ~(key < rivals[start][0].min(axis=1)[:, None])
             some = np.asarray(qids[start:start + QUERIES_AT_ONCE], dtype=object)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.repeat(some, key.shape[1]).tolist(), pa.string()),
-                    pa.array(ids.reshape(-1).tolist(), pa.string()),
-                    pa.array(sem.reshape(-1), pa.float64()),
-                    pa.array(key.reshape(-1), pa.float64()),
-                    pa.array([value] * key.size, pa.string()),
+                    pa.array(np.repeat(some, able.sum(axis=1)).tolist(), pa.string()),
+                    pa.array(ids[able].tolist(), pa.string()),
+                    pa.array(sem[able], pa.float64()),
+                    pa.array(key[able], pa.float64()),
+                    pa.array([value] * int(able.sum()), pa.string()),
                 ],
                 names=["query_id", "candidate_id", "semantic_score", "_key", "_group"],
             )
@@ -307,7 +312,8 @@ def top_k_pairs(
     inner product and the candidate's ``gate`` and multiplier columns, rounded to
     ``final_places`` (4 ranks on the published score).
     With ``group``, a text column of the candidates without nulls, every group has
-    its own k best in the same search.
+    its own k best in the same search. Those of the group '' compete with every
+    other group: candidates that k of them beat may be missing from the others.
     Returns ``query_id, hit_rank, candidate_id, semantic_score``, and the group column if there is one.
     """
     spark = candidates.sparkSession

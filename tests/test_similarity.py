@@ -124,3 +124,17 @@ def test_most_pairs_are_ruled_out_by_their_bound(monkeypatch, by_final):
     found = [tuple(row.values())[:2] for part in best_in_batches([batch], qids, qmat, k, by_final) for row in part.to_pylist()]
     assert len(found) == jobs * k and set(found) == expected
     assert sum(whole) < n * jobs / 2
+
+
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_groups_leave_out_whom_the_common_group_beats(spark, partitions):
+    """Candidates that tie with the last of the common group stay; groups keep their own best where it is small."""
+    scores = {"": [9, 8, 7, 6], "x": [8.5, 7, 5, 4], "y": [1]}
+    rows = [(f"{group or 'c'}{n}", [float(score), 0.0], group) for group, values in scores.items() for n, score in enumerate(values)]
+    candidates = spark.createDataFrame(rows, "candidate_id string, embedding array<float>, part string")
+    queries = spark.createDataFrame([("q", [1.0, 0.0])], "query_id string, embedding array<float>")
+    found = {k: {r.candidate_id for r in top_k_pairs(candidates.repartition(partitions), queries, k, group="part").collect()} for k in (3, 5)}
+    assert found[3] >= {"c0", "c1", "c2", "x0", "x1"} and "c3" not in found[3]
+    assert found[5] == {name for name, *_ in rows}
+    if partitions == 1:
+        assert found[3] == {"c0", "c1", "c2", "x0", "x1"}
