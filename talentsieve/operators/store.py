@@ -106,21 +106,21 @@ def refresh_store(current: DataFrame, old_dir: str | None, new_dir: str, encoder
     ``embedding``, read back.
     """
     spark = current.sparkSession
-    rows = materialize(current.withColumn("document", retrieval_document()), "store-rows")
-    documents = rows.select("candidate_id", "document")
+    base = new_dir.rstrip("/")
+    current.select(*[c for c in RECORD_COLUMNS if c in current.columns]).write.parquet(f"{base}/{RECORDS}")
+    records = spark.read.parquet(f"{base}/{RECORDS}")
+    documents = records.select("candidate_id", retrieval_document().alias("document"))
+    columns = ["candidate_id", "action", "document", "embedding"]
     if old_dir is None:
-        stored = spark.createDataFrame([], "candidate_id string, old_document string, embedding array<float>")
+        vectors = embed(documents.withColumn("action", F.lit("new")), "document", encoder_factory=encoder_factory).select(*columns)
     else:
         stored = spark.read.parquet(f"{old_dir.rstrip('/')}/{VECTORS}").select("candidate_id", F.col("document").alias("old_document"), "embedding")
-    action = F.when(F.col("old_document").isNull(), "new").when(F.col("old_document") != F.col("document"), "changed").otherwise("unchanged")
-    compared = materialize(documents.join(stored, "candidate_id", "left").withColumn("action", action).drop("old_document"), "store-changes")
-    encoded = embed(compared.where("action <> 'unchanged'").drop("embedding"), "document", encoder_factory=encoder_factory)
-    columns = ["candidate_id", "action", "document", "embedding"]
-    base = new_dir.rstrip("/")
-    vectors = compared.where("action = 'unchanged'").select(*columns).unionByName(encoded.select(*columns))
+        action = F.when(F.col("old_document").isNull(), "new").when(F.col("old_document") != F.col("document"), "changed").otherwise("unchanged")
+        compared = materialize(documents.join(stored, "candidate_id", "left").withColumn("action", action).drop("old_document"), "store-changes")
+        encoded = embed(compared.where("action <> 'unchanged'").drop("embedding"), "document", encoder_factory=encoder_factory)
+        vectors = compared.where("action = 'unchanged'").select(*columns).unionByName(encoded.select(*columns))
     vectors.write.parquet(f"{base}/{VECTORS}")
-    rows.select(*[c for c in RECORD_COLUMNS if c in rows.columns]).write.parquet(f"{base}/{RECORDS}")
-    written, records = spark.read.parquet(f"{base}/{VECTORS}"), spark.read.parquet(f"{base}/{RECORDS}")
+    written = spark.read.parquet(f"{base}/{VECTORS}")
     sides = [side.groupBy("candidate_id").agg(F.count("*").alias(name)) for name, side in (("vectors", written), ("records", records))]
     unlike = sides[0].join(sides[1], "candidate_id", "full_outer").where("vectors is distinct from 1 or records is distinct from 1")
     if not unlike.isEmpty():

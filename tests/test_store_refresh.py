@@ -5,8 +5,10 @@ import os
 import uuid
 
 import numpy as np
+import pytest
 from conftest import base_record, records_frame
 
+from talentsieve.operators import store
 from talentsieve.operators.store import refresh_store, write_encoded_store
 
 
@@ -49,3 +51,18 @@ def test_only_changes_are_encoded(spark, tmp_path):
     assert {r.action for r in again} == {"unchanged"} and len(list(seen.iterdir())) == 5
     afresh = {r.candidate_id: r.embedding for r in refresh_store(later, None, stores[3], encoder).collect()}
     assert afresh == {k: r.embedding for k, r in found.items()} == {r.candidate_id: r.embedding for r in again}
+
+
+def test_records_are_written_once(spark, tmp_path, monkeypatch):
+    """Made-up records, one of them without any content; only the comparison with an old store needs a table of its own."""
+    written, materialize = [], store.materialize
+    monkeypatch.setattr(store, "materialize", lambda df, name="stage": written.append(name) or materialize(df, name))
+    current = records_frame(spark, [base_record(), {"candidate_id": "empty"}])
+    write_encoded_store(current, str(tmp_path / "v0"))
+    assert written == []
+    assert {r.action for r in refresh_store(current, str(tmp_path / "v0"), str(tmp_path / "v1")).collect()} == {"unchanged"}
+    assert written == ["store-changes"]
+    kept = {r.candidate_id: r for r in spark.read.parquet(str(tmp_path / "v1" / "records")).collect()}
+    assert kept == {r.candidate_id: r for r in current.select(*store.RECORD_COLUMNS).collect()}
+    with pytest.raises(RuntimeError, match="different ids"):
+        refresh_store(current.unionByName(current), None, str(tmp_path / "v2"))
